@@ -40,6 +40,11 @@ def model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sim.item_similarity(views(spark, tables_dir))
 
 
+def stored_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model written once to shared storage, for jobs that read it more than once."""
+    return fs.materialize(model(spark, tables_dir), "model")
+
+
 def distinct_interactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views(spark, tables_dir)
 
@@ -108,12 +113,12 @@ def recommend_job(spark: SparkSession, tables_dir: str,
                   products: tuple[str, ...] = (FEATURED_PRODUCT, UNKNOWN_PRODUCT),
                   k: int = 3) -> DataFrame:
     wanted = spark.createDataFrame([(p,) for p in products], "product STRING")
-    return rec.recommend(model(spark, tables_dir), wanted, k)
+    return rec.recommend(stored_model(spark, tables_dir), wanted, k)
 
 
 def recommend_batch_job(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     valid = valid_requests(read_table(spark, tables_dir, "request_log"))
-    out = rec.recommend(model(spark, tables_dir), valid.select("request_id", "product"), k)
+    out = rec.recommend(stored_model(spark, tables_dir), valid.select("request_id", "product"), k)
     return out.select("request_id", "rank", "item", "value")
 
 
@@ -140,7 +145,8 @@ def parse_event_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def answer_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return answer_requests(read_table(spark, tables_dir, "request_log"), model(spark, tables_dir))
+    return answer_requests(read_table(spark, tables_dir, "request_log"),
+                           stored_model(spark, tables_dir))
 
 
 def document_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:

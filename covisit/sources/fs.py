@@ -65,3 +65,17 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder path under the shared scratch root."""
     return f"{shared_dir(spark)}/covisit-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet under the shared scratch root and return it read back.
+
+    For a result that several later steps read (a model that feeds both the
+    neighbour ranking and the fallback list): it is computed once, and the
+    later plans start from files on shared storage, so a lost executor costs a
+    re-read rather than a recomputation of the whole lineage.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
