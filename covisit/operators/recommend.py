@@ -14,7 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from covisit.sources.fs import materialize
+
 DEFAULT_TOP = 3
+# Largest product-sized table (rows) that is broadcast without a shuffle join.
+DEFAULT_MAX_BROADCAST_ROWS = 5_000_000
 
 
 def rank_order() -> tuple[Column, Column]:
@@ -22,6 +26,16 @@ def rank_order() -> tuple[Column, Column]:
     return F.col("value").desc(), F.col("item").asc()
 
 
+def broadcast_if_within(df: DataFrame, measured: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when ``measured`` has at most ``max_rows`` rows.
+
+    ``measured`` is a stored table whose row count bounds ``df``'s (for a
+    Parquet table the count comes from file footers). Above the bound the
+    join is left to a shuffle, where adaptive execution can still split skew.
+    """
+    return F.broadcast(df) if measured.count() <= max_rows else df
+
+
 def _check_k(k: int) -> None:
     if k < 0:
         raise ValueError("k must be >= 0")
@@ -100,22 +114,29 @@ def fallback_array(model: DataFrame, k: int = DEFAULT_TOP) -> Column:
 
 
 def recommend(model: DataFrame, requests: DataFrame, k: int = DEFAULT_TOP,
-              product_col: str = "product") -> DataFrame:
+              product_col: str = "product",
+              max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Top ``k`` neighbours per requested product, or the fallback when it has none.
 
     ``requests`` has ``product_col`` and any key columns; every request row gets
     ``rank, item, value`` rows. A product without a pair (unknown or merely
     isolated) gets the fallback when ``k > 0``. Neighbours are first cut to the
     requested products by a semi join, which adaptive execution broadcasts
-    when the set of requested products is small.
+    when the set of requested products is small. The per-product lists (one
+    row per requested product) are written once to shared storage and
+    broadcast to the requests when their row count is within
+    ``max_broadcast_rows``, so a large request table is not shuffled.
     """
     _check_k(k)
     keys = [c for c in requests.columns]
     wanted = requests.select(F.col(product_col).alias("product")).distinct()
     neighbors = all_product_neighbors(model).join(wanted, "product", "left_semi")
     ranked = rank_neighbors(neighbors, k)
-    per_product = (ranked.groupBy("product")
-                   .agg(F.sort_array(F.collect_list(F.struct("rank", "item", "value"))).alias("recs")))
+    per_product = materialize(
+        ranked.groupBy("product")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "item", "value"))).alias("recs")),
+        "recommendations")
+    per_product = broadcast_if_within(per_product, per_product, max_broadcast_rows)
     joined = requests.join(per_product.withColumnRenamed("product", "_x"),
                            F.col(product_col) == F.col("_x"), "left")
     recs = F.coalesce(F.col("recs"), fallback_array(model, k)) if k > 0 else F.col("recs")

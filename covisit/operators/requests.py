@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from covisit.functions.query_string import query_param
 from covisit.functions.render import java_double_text
-from covisit.operators.recommend import DEFAULT_TOP, cold_start_fallback, top_k_table
+from covisit.sources.fs import materialize
+from covisit.operators.recommend import (DEFAULT_MAX_BROADCAST_ROWS, DEFAULT_TOP, broadcast_if_within,
+                                        cold_start_fallback, top_k_table)
 
 INVALID_METHOD = "Error: Invalid request method"
 NO_CUSTOMER = "Error: Customer is not provided"
@@ -56,13 +58,18 @@ def rendered_recommendations(serving: DataFrame) -> DataFrame:
                  .alias("text")))
 
 
-def answer_with_serving(log: DataFrame, serving: DataFrame, fallback_text) -> DataFrame:
+def answer_with_serving(log: DataFrame, serving: DataFrame, fallback_text,
+                        max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """``request_id, code, response`` for every row of ``log``.
 
-    ``serving`` is a top-k table and ``fallback_text`` a column holding the
-    rendered fallback list.
+    ``serving`` is a top-k table (normally read from the model store) and
+    ``fallback_text`` a column holding the rendered fallback list. The rendered
+    table has one row per product; when the serving table is within
+    ``max_broadcast_rows`` rows it is broadcast, so the request log is never
+    shuffled, and beyond that the join shuffles both sides.
     """
-    texts = rendered_recommendations(serving).withColumnRenamed("product", "_x")
+    texts = broadcast_if_within(rendered_recommendations(serving).withColumnRenamed("product", "_x"),
+                                serving, max_broadcast_rows)
     parsed = log.select("request_id", "method",
                         query_param(F.col("query"), "customer").alias("customer"),
                         query_param(F.col("query"), "product").alias("product"))
@@ -97,5 +104,10 @@ def fallback_text_from(fallback: DataFrame):
 
 
 def answer_requests(log: DataFrame, model: DataFrame, k: int = DEFAULT_TOP) -> DataFrame:
-    """Answer a request log ``request_id, method, query`` against ``model``."""
-    return answer_with_serving(log, top_k_table(model, k), fallback_text(model, k))
+    """Answer a request log ``request_id, method, query`` against ``model``.
+
+    The serving table is written once to shared storage, so its size can be
+    checked before it is broadcast and its plan runs once.
+    """
+    serving = materialize(top_k_table(model, k), "serving")
+    return answer_with_serving(log, serving, fallback_text(model, k))
