@@ -113,6 +113,28 @@ def fallback_array(model: DataFrame, k: int = DEFAULT_TOP) -> Column:
         F.array().cast("array<struct<rank:bigint,item:string,value:double>>"))).scalar())
 
 
+def _with_neighbor_lists(model: DataFrame, requests: DataFrame, k: int, product_col: str,
+                         max_broadcast_rows: int) -> DataFrame:
+    """``requests`` left-joined to ``recs``, each requested product's ranked top ``k``.
+
+    Neighbours are first cut to the requested products by a semi join, which
+    adaptive execution broadcasts when the set of requested products is
+    small. The per-product lists (one row per requested product) are written
+    once to shared storage and broadcast to the requests when their row count
+    is within ``max_broadcast_rows``, so a large request table is not
+    shuffled; ``recs`` is null for a product without neighbours.
+    """
+    wanted = requests.select(F.col(product_col).alias("product")).distinct()
+    neighbors = all_product_neighbors(model).join(wanted, "product", "left_semi")
+    per_product = materialize(
+        rank_neighbors(neighbors, k).groupBy("product")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "item", "value"))).alias("recs")),
+        "recommendations")
+    per_product = broadcast_if_within(per_product, per_product, max_broadcast_rows)
+    return requests.join(per_product.withColumnRenamed("product", "_x"),
+                         F.col(product_col) == F.col("_x"), "left")
+
+
 def recommend(model: DataFrame, requests: DataFrame, k: int = DEFAULT_TOP,
               product_col: str = "product",
               max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
@@ -120,31 +142,50 @@ def recommend(model: DataFrame, requests: DataFrame, k: int = DEFAULT_TOP,
 
     ``requests`` has ``product_col`` and any key columns; every request row gets
     ``rank, item, value`` rows. A product without a pair (unknown or merely
-    isolated) gets the fallback when ``k > 0``. Neighbours are first cut to the
-    requested products by a semi join, which adaptive execution broadcasts
-    when the set of requested products is small. The per-product lists (one
-    row per requested product) are written once to shared storage and
-    broadcast to the requests when their row count is within
-    ``max_broadcast_rows``, so a large request table is not shuffled.
+    isolated) gets the fallback when ``k > 0``.
     """
     _check_k(k)
-    keys = [c for c in requests.columns]
-    wanted = requests.select(F.col(product_col).alias("product")).distinct()
-    neighbors = all_product_neighbors(model).join(wanted, "product", "left_semi")
-    ranked = rank_neighbors(neighbors, k)
-    per_product = materialize(
-        ranked.groupBy("product")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "item", "value"))).alias("recs")),
-        "recommendations")
-    per_product = broadcast_if_within(per_product, per_product, max_broadcast_rows)
-    joined = requests.join(per_product.withColumnRenamed("product", "_x"),
-                           F.col(product_col) == F.col("_x"), "left")
+    keys = list(requests.columns)
+    joined = _with_neighbor_lists(model, requests, k, product_col, max_broadcast_rows)
     recs = F.coalesce(F.col("recs"), fallback_array(model, k)) if k > 0 else F.col("recs")
     return (joined.select(*keys, F.inline_outer(recs))
             .where(F.col("rank").isNotNull())
             .select(*keys, "rank", "item", "value"))
 
 
+def recommend_popular_fallback(model: DataFrame, views: DataFrame, requests: DataFrame,
+                               k: int = DEFAULT_TOP, product_col: str = "product",
+                               max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Like :func:`recommend`, but a product without neighbours gets popular products.
+
+    The fallback is the ``k`` products with most distinct customers (ties to
+    the smaller name), leaving out the requested product itself, each scored
+    0.0. ``views`` must be distinct. The popular list is a scalar subquery of
+    ``k + 1`` rows, so no request joins a product table for it.
+    """
+    _check_k(k)
+    keys = list(requests.columns)
+    joined = _with_neighbor_lists(model, requests, k, product_col, max_broadcast_rows)
+    popular = popular_products(views, k + 1)
+    pop_structs = popular.select(F.coalesce(
+        F.sort_array(F.collect_list(F.struct("rank", F.col("product").alias("item")))),
+        F.array().cast("array<struct<rank:bigint,item:string>>"))).scalar()
+    pop_items = popular.select(F.coalesce(
+        F.transform(F.sort_array(F.collect_list(F.struct("rank", "product"))), lambda e: e["product"]),
+        F.array().cast("array<string>"))).scalar()
+    found = (joined.where(F.col("recs").isNotNull())
+             .select(*keys, F.inline(F.col("recs"))))
+    missing = (joined.where(F.col("recs").isNull() & F.lit(k > 0))
+               .select(*keys, F.array_position(pop_items, F.col(product_col)).alias("_xpos"),
+                       F.inline(pop_structs))
+               .where(F.col("item") != F.col(product_col))
+               .withColumn("rank", F.col("rank") - F.when(
+                   (F.col("_xpos") > 0) & (F.col("_xpos") < F.col("rank")), 1).otherwise(0))
+               .where(F.col("rank") <= F.lit(k))
+               .select(*keys, "rank", "item", F.lit(0.0).alias("value")))
+    return found.select(*keys, "rank", "item", "value").unionByName(missing)
+
+
 def popular_products(views: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` products with most distinct customers: ``rank, product, n``.
 

@@ -122,6 +122,15 @@ def recommend_batch_job(spark: SparkSession, tables_dir: str, k: int = 3) -> Dat
     return out.select("request_id", "rank", "item", "value")
 
 
+def popular_fallback_recommend_job(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """Top three per valid request, falling back to the most viewed other products."""
+    v = views(spark, tables_dir)
+    valid = valid_requests(read_table(spark, tables_dir, "request_log"))
+    out = rec.recommend_popular_fallback(fs.materialize(sim.item_similarity(v), "model"), v,
+                                         valid.select("request_id", "product"), k)
+    return out.select("request_id", "rank", "item", "value")
+
+
 def all_products_top3_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rec.top_k_table(model(spark, tables_dir), 3)
 

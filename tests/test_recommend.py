@@ -115,3 +115,18 @@ def test_personalised_matches_brute_force(spark, rank_block):
     req = spark.createDataFrame(requests, "request_id BIGINT, customer STRING, product STRING")
     got = sorted(tuple(r) for r in rec.personalised_recommend(m, views, req, 3, rank_block).collect())
     assert [g[:3] for g in got] == [b[:3] for b in brute_personalised(model_rows, rows, requests, 3)]
+
+
+def test_popular_fallback_skips_the_requested_product(spark):
+    # "Solo" is the most viewed product but has no pair: its viewers viewed nothing else.
+    rows = F1 + [(f"S{i}", "Solo") for i in range(5)]
+    views = distinct_interactions(interactions(spark, rows))
+    m = item_similarity(views)
+    req = spark.createDataFrame([(1, "Solo"), (2, "Nope"), (3, "P131")], "request_id BIGINT, product STRING")
+    got = {}
+    for r in rec.recommend_popular_fallback(m, views, req, 3).collect():
+        got.setdefault(r["request_id"], []).append((r["rank"], r["item"], r["value"]))
+    assert sorted(got[1]) == [(1, "P201", 0.0), (2, "P101", 0.0), (3, "P121", 0.0)]
+    assert sorted(got[2]) == [(1, "Solo", 0.0), (2, "P201", 0.0), (3, "P101", 0.0)]
+    assert [i for _, i, _ in sorted(got[3])] == ["P101", "P121", "P201"]
+    assert rec.recommend_popular_fallback(m, views, req, 0).count() == 0

@@ -25,6 +25,7 @@ CASES = [
     ("request_parameters", jobs.parse_requests_job),
     ("parsed_stream_lines", jobs.parse_event_lines_job),
     ("request_responses", jobs.answer_requests_job),
+    ("request_top3_popular_fallback", jobs.popular_fallback_recommend_job),
 ]
 
 
