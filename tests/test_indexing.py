@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import F1, interactions
+from helpers import F1, interactions
 from covisit.operators import indexing
 from covisit.operators.interactions import distinct_interactions
 from covisit.operators.similarity import item_similarity

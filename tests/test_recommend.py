@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import F1, F1_MODEL, interactions, model_df
+from helpers import F1, F1_MODEL, interactions, model_df
 from covisit.operators import recommend as rec
 from covisit.operators.interactions import distinct_interactions
 from covisit.operators.similarity import item_similarity

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import as_multiset, duck_rows, spark_rows, tables_dir
+from helpers import as_multiset, duck_rows, spark_rows, tables_dir
 from covisit.plans import jobs
 from covisit.plans.sql import reference_sql
 

@@ -1,4 +1,4 @@
-from conftest import model_df
+from helpers import model_df
 from covisit.operators.requests import answer_requests, parse_requests
 
 

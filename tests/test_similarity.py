@@ -4,7 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import F1, F1_MODEL, interactions, norm
+from helpers import F1, F1_MODEL, interactions, norm
 from covisit.operators.interactions import conform_records, distinct_interactions
 from covisit.operators import similarity as sim
 

@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql.utils import AnalysisException
 
-from conftest import F1, interactions, spark_rows
+from helpers import F1, interactions, spark_rows
 from covisit.plans import lifecycle
 from covisit.sources import fs
 from covisit.sources.export import interaction_documents, similarity_documents, write_documents
