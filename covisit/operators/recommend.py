@@ -201,32 +201,43 @@ def popular_products(views: DataFrame, k: int = 10) -> DataFrame:
 
 
 def personalised_recommend(model: DataFrame, views: DataFrame, requests: DataFrame,
-                           k: int = DEFAULT_TOP, rank_block: int = 16) -> DataFrame:
+                           k: int = DEFAULT_TOP, rank_block: int = 16,
+                           fast_ranks: int = 64) -> DataFrame:
     """Top ``k`` neighbours of each request's product that its customer never viewed.
 
     ``requests`` has ``request_id, customer, product``; ``views`` is distinct.
     There is no fallback: fewer or no rows come back.
 
     A customer with ``b`` viewed products can remove at most ``b`` neighbours,
-    so the answer lies within the product's first ``k + b`` neighbours. Each
-    request therefore joins only those ranks, in blocks of ``rank_block``
-    ranks, instead of every neighbour of a popular product; the viewed
-    products are then removed by an anti join on (customer, item).
+    so the answer lies within the product's first ``k + b`` neighbours, and a
+    request joins only those ranks, in blocks of ``rank_block`` ranks, rather
+    than every neighbour of a popular product. Requests needing at most
+    ``fast_ranks`` ranks (nearly all) read a ranking cut at that literal
+    limit, which Spark limits per partition before the shuffle; only the
+    products requested by customers with larger baskets are ranked in full.
+    The viewed products are then removed by an anti join on (customer, item).
     """
     _check_k(k)
-    wanted = requests.select("product").distinct()
-    ranked = (rank_neighbors(all_product_neighbors(model).join(wanted, "product", "left_semi"), None)
-              .withColumn("rblk", ((F.col("rank") - 1) / rank_block).cast("long")))
     basket = views.groupBy("customer").agg(F.count(F.lit(1)).alias("b"))
     need = (requests.join(basket, "customer", "left")
             .withColumn("need", F.lit(k) + F.coalesce(F.col("b"), F.lit(0)))
-            .withColumn("rblk", F.explode(F.sequence(
-                F.lit(0).cast("long"), ((F.col("need") - 1) / rank_block).cast("long")))))
-    candidates = (need.join(ranked, ["product", "rblk"])
-                  .where(F.col("rank") <= F.col("need"))
-                  .select("request_id", "customer", "item", "value"))
+            .select("request_id", "customer", "product", "need"))
+    neighbors = all_product_neighbors(model)
+
+    def candidates(reqs: DataFrame, limit: int | None) -> DataFrame:
+        wanted = reqs.select("product").distinct()
+        ranked = (rank_neighbors(neighbors.join(wanted, "product", "left_semi"), limit)
+                  .withColumn("rblk", ((F.col("rank") - 1) / rank_block).cast("long")))
+        blocks = reqs.withColumn("rblk", F.explode(F.sequence(
+            F.lit(0).cast("long"), ((F.col("need") - 1) / rank_block).cast("long"))))
+        return (blocks.join(ranked, ["product", "rblk"])
+                .where(F.col("rank") <= F.col("need"))
+                .select("request_id", "customer", "item", "value"))
+
+    light = candidates(need.where(F.col("need") <= F.lit(fast_ranks)), fast_ranks)
+    heavy = candidates(need.where(F.col("need") > F.lit(fast_ranks)), None)
     seen = views.select("customer", F.col("product").alias("item"))
-    unseen = candidates.join(seen, ["customer", "item"], "left_anti")
+    unseen = light.unionByName(heavy).join(seen, ["customer", "item"], "left_anti")
     w = Window.partitionBy("request_id").orderBy(*rank_order())
     return (unseen.withColumn("rank", F.row_number().over(w).cast("long"))
             .where(F.col("rank") <= F.lit(k))

@@ -103,8 +103,8 @@ def brute_personalised(model_rows, view_rows, requests, k):
     return sorted(out)
 
 
-@pytest.mark.parametrize("rank_block", [1, 2, 16])
-def test_personalised_matches_brute_force(spark, rank_block):
+@pytest.mark.parametrize("rank_block, fast_ranks", [(1, 64), (2, 4), (16, 1), (16, 5)])
+def test_personalised_matches_brute_force(spark, rank_block, fast_ranks):
     rows = F1 + [("C4", "P234"), ("C1", "P234"), ("C5", "P101"), ("C5", "P131"), ("C5", "P300"),
                  ("C6", "P300"), ("C6", "P201")]
     views = distinct_interactions(interactions(spark, rows))
@@ -113,7 +113,7 @@ def test_personalised_matches_brute_force(spark, rank_block):
     requests = [(1, "C1", "P101"), (2, "C2", "P101"), (3, "C5", "P201"), (4, "C9", "P131"),
                 (5, "C1", "P999"), (6, "C6", "P300")]
     req = spark.createDataFrame(requests, "request_id BIGINT, customer STRING, product STRING")
-    got = sorted(tuple(r) for r in rec.personalised_recommend(m, views, req, 3, rank_block).collect())
+    got = sorted(tuple(r) for r in rec.personalised_recommend(m, views, req, 3, rank_block, fast_ranks).collect())
     assert [g[:3] for g in got] == [b[:3] for b in brute_personalised(model_rows, rows, requests, 3)]
 
 
