@@ -169,6 +169,25 @@ def item_similarity_sampled(views: DataFrame, threshold: float,
                     (F.col("co") / F.sqrt(F.col("m1") * F.col("m2"))).alias("value")))
 
 
+def model_diff(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Pairs whose score changed between two models: ``p1, p2, old_value, new_value, change``.
+
+    ``change`` is ``added`` (only in ``new``), ``removed`` (only in ``old``) or
+    ``rescored`` (in both with a different score); unchanged pairs are left
+    out. Scores compare exactly, which is sound because equal count ratios
+    always give the same double. A full outer join on the pair, shuffled on
+    both sides, since both models grow with the catalogue.
+    """
+    o = old.select("p1", "p2", F.col("value").alias("old_value"))
+    n = new.select("p1", "p2", F.col("value").alias("new_value"))
+    change = (F.when(F.col("old_value").isNull(), F.lit("added"))
+              .when(F.col("new_value").isNull(), F.lit("removed"))
+              .otherwise(F.lit("rescored")))
+    return (o.join(n, ["p1", "p2"], "full_outer")
+            .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+            .select("p1", "p2", "old_value", "new_value", change.alias("change")))
+
+
 def dimsum_gamma(n_products: int, threshold: float) -> float:
     """The oversampling parameter ``g`` for ``n_products`` and ``threshold``."""
     return 10.0 * math.log(n_products) / threshold

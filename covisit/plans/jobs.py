@@ -17,6 +17,7 @@ from covisit.operators import indexing, recommend as rec, similarity as sim
 from covisit.operators.interactions import distinct_interactions, parse_event_lines
 from covisit.operators.requests import answer_requests, parse_requests, valid_requests
 from covisit.sources import export, fs
+from covisit.streaming import ingest
 
 FEATURED_PRODUCT = "P10007"
 UNKNOWN_PRODUCT = "P99999999"
@@ -131,6 +132,19 @@ def popular_fallback_recommend_job(spark: SparkSession, tables_dir: str, k: int
     return out.select("request_id", "rank", "item", "value")
 
 
+def model_version_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs added, removed or rescored when the stream's views join the history."""
+    streamed = parse_event_lines(read_table(spark, tables_dir, "view_stream"))
+    before = sim.item_similarity(views(spark, tables_dir))
+    after = sim.item_similarity(distinct_interactions(history(spark, tables_dir).unionByName(streamed)))
+    return sim.model_diff(before, after)
+
+
+def stream_lateness_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival hour of the view stream: how many lines carry a client clock and arrive late."""
+    return ingest.lateness_report(read_table(spark, tables_dir, "view_stream"))
+
+
 def all_products_top3_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rec.top_k_table(model(spark, tables_dir), 3)
 

@@ -26,6 +26,8 @@ CASES = [
     ("parsed_stream_lines", jobs.parse_event_lines_job),
     ("request_responses", jobs.answer_requests_job),
     ("request_top3_popular_fallback", jobs.popular_fallback_recommend_job),
+    ("model_changes_after_stream", jobs.model_version_diff_job),
+    ("stream_lateness_by_hour", jobs.stream_lateness_report_job),
 ]
 
 

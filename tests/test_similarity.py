@@ -123,3 +123,12 @@ def test_conform_records_casts(spark):
     out = conform_records(df)
     assert [f.dataType.simpleString() for f in out.schema.fields] == ["string", "string"]
     assert norm(tuple(out.first())) == ("1", "2")
+
+
+def test_model_diff(spark):
+    from helpers import model_df
+    old = model_df(spark, [("A", "B", 0.5), ("A", "C", 0.25), ("B", "C", 1.0)])
+    new = model_df(spark, [("A", "B", 0.5), ("A", "C", 0.3), ("C", "D", 0.1)])
+    got = sorted(tuple(r) for r in sim.model_diff(old, new).collect())
+    assert got == [("A", "C", 0.25, 0.3, "rescored"), ("B", "C", 1.0, None, "removed"),
+                   ("C", "D", None, 0.1, "added")]
