@@ -13,7 +13,7 @@ from covisit.sources.store import InteractionStore, ModelStore
 # Made-up awkward values: padding, Unicode, quotes, a stray header row and nulls.
 AWKWARD = [(" C1", "P1 "), ("C2", "p1"), ("C3", "Ｐ1"), ("C4", "P1 "), ("C5", "P1​"),
            ("customer", "product"), (None, "P2"), ("C6", None), ("C7", 'P"3,4'),
-           ("C8", "P5?ref=" + "x" * 5000), ("C1", "P1 ")]
+           ("C8", "P5?ref=" + "x" * 5000), ("C1", "P1 "), ("C9", "")]
 
 
 def stores(spark):
@@ -48,9 +48,9 @@ def test_csv_rejects_bad_or_swapped_headers(spark, tmp_path):
 def test_csv_header_only_first_line(spark, tmp_path):
     d = tmp_path / "h"
     d.mkdir()
-    (d / "a.csv").write_text("customer,product\nC1,P1\ncustomer,product\n,P2\n")
+    (d / "a.csv").write_text("customer,product\nC1,P1\ncustomer,product\n,P2\nC3\nC4,P4,extra\n")
     assert bag(spark_rows(read_history_csv(spark, str(d)))) == bag(
-        [("C1", "P1"), ("customer", "product"), (None, "P2")])
+        [("C1", "P1"), ("customer", "product"), (None, "P2"), ("C3", None), ("C4", "P4")])
 
 
 def test_interaction_store_put_replace_and_loads(spark):
