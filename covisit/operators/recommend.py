@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from covisit.operators.similarity import direct_neighbors, first_products
 from covisit.sources.fs import materialize
 
 DEFAULT_TOP = 3
@@ -83,8 +84,13 @@ def top_k_similar(model: DataFrame, product: str, k: int = DEFAULT_TOP) -> DataF
     Fewer neighbours give fewer rows and ``k = 0`` gives none; there is no
     fallback here. The filter on ``p1``/``p2`` reaches a Parquet model's scan.
     """
+    return best_k(product_neighbors(model, product), k)
+
+
+def best_k(neighbors: DataFrame, k: int = DEFAULT_TOP) -> DataFrame:
+    """The ``k`` best rows of one product's ``item, value`` list: ``rank, item, value``."""
     _check_k(k)
-    best = product_neighbors(model, product).orderBy(*rank_order()).limit(k)
+    best = neighbors.orderBy(*rank_order()).limit(k)
     return best.select(F.row_number().over(Window.orderBy(*rank_order())).cast("long").alias("rank"),
                        "item", "value")
 
@@ -101,19 +107,35 @@ def cold_start_fallback(model: DataFrame, k: int = DEFAULT_TOP) -> DataFrame:
                          "item", F.lit(0.0).alias("value"))
 
 
+def fallback_from_candidates(candidates: DataFrame, k: int = DEFAULT_TOP) -> DataFrame:
+    """The ``k`` smallest of ``candidates.product``, each scored 0.0: ``rank, item, value``.
+
+    With :func:`covisit.operators.similarity.first_products` as candidates this
+    equals :func:`cold_start_fallback` of the model, computed from the views.
+    """
+    _check_k(k)
+    firsts = candidates.select(F.col("product").alias("item")).distinct().orderBy("item").limit(k)
+    return firsts.select(F.row_number().over(Window.orderBy("item")).cast("long").alias("rank"),
+                         "item", F.lit(0.0).alias("value"))
+
+
 def fallback_array(model: DataFrame, k: int = DEFAULT_TOP) -> Column:
-    """The fallback list as one scalar ``array<struct<rank, item, value>>`` column.
+    """The model's fallback list as one scalar ``array<struct<rank, item, value>>`` column."""
+    return fallback_array_from(cold_start_fallback(model, k))
+
+
+def fallback_array_from(fb: DataFrame) -> Column:
+    """A fallback table ``rank, item, value`` as one scalar array column.
 
     A scalar subquery of at most ``k`` rows, evaluated once, so that any number
     of requests can take it without a join.
     """
-    fb = cold_start_fallback(model, k)
     return (fb.select(F.coalesce(
         F.sort_array(F.collect_list(F.struct("rank", "item", "value"))),
         F.array().cast("array<struct<rank:bigint,item:string,value:double>>"))).scalar())
 
 
-def _with_neighbor_lists(model: DataFrame, requests: DataFrame, k: int, product_col: str,
+def _with_neighbor_lists(neighbors: DataFrame, requests: DataFrame, k: int, product_col: str,
                          max_broadcast_rows: int) -> DataFrame:
     """``requests`` left-joined to ``recs``, each requested product's ranked top ``k``.
 
@@ -125,9 +147,9 @@ def _with_neighbor_lists(model: DataFrame, requests: DataFrame, k: int, product_
     shuffled; ``recs`` is null for a product without neighbours.
     """
     wanted = requests.select(F.col(product_col).alias("product")).distinct()
-    neighbors = all_product_neighbors(model).join(wanted, "product", "left_semi")
+    cut = neighbors.join(wanted, "product", "left_semi")
     per_product = materialize(
-        rank_neighbors(neighbors, k).groupBy("product")
+        rank_neighbors(cut, k).groupBy("product")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "item", "value"))).alias("recs")),
         "recommendations")
     per_product = broadcast_if_within(per_product, per_product, max_broadcast_rows)
@@ -146,8 +168,32 @@ def recommend(model: DataFrame, requests: DataFrame, k: int = DEFAULT_TOP,
     """
     _check_k(k)
     keys = list(requests.columns)
-    joined = _with_neighbor_lists(model, requests, k, product_col, max_broadcast_rows)
-    recs = F.coalesce(F.col("recs"), fallback_array(model, k)) if k > 0 else F.col("recs")
+    joined = _with_neighbor_lists(all_product_neighbors(model), requests, k, product_col,
+                                  max_broadcast_rows)
+    return _expand(joined, keys, fallback_array(model, k), k)
+
+
+def recommend_from_views(views: DataFrame, requests: DataFrame, k: int = DEFAULT_TOP,
+                         product_col: str = "product",
+                         max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """:func:`recommend` for a few products, straight from distinct views.
+
+    The requested products' neighbours and the fallback list are computed
+    without building the whole model (see
+    :func:`covisit.operators.similarity.direct_neighbors`), with the same
+    results as ``recommend(item_similarity(views), requests, k)``.
+    """
+    _check_k(k)
+    keys = list(requests.columns)
+    wanted = requests.select(F.col(product_col).alias("product")).distinct()
+    joined = _with_neighbor_lists(direct_neighbors(views, wanted), requests, k, product_col,
+                                  max_broadcast_rows)
+    return _expand(joined, keys, fallback_array_from(fallback_from_candidates(first_products(views), k)), k)
+
+
+def _expand(joined: DataFrame, keys: list[str], fallback: Column, k: int) -> DataFrame:
+    """One row per recommendation from the joined lists, the fallback filling gaps."""
+    recs = F.coalesce(F.col("recs"), fallback) if k > 0 else F.col("recs")
     return (joined.select(*keys, F.inline_outer(recs))
             .where(F.col("rank").isNotNull())
             .select(*keys, "rank", "item", "value"))
@@ -165,7 +211,8 @@ def recommend_popular_fallback(model: DataFrame, views: DataFrame, requests: Dat
     """
     _check_k(k)
     keys = list(requests.columns)
-    joined = _with_neighbor_lists(model, requests, k, product_col, max_broadcast_rows)
+    joined = _with_neighbor_lists(all_product_neighbors(model), requests, k, product_col,
+                                  max_broadcast_rows)
     popular = popular_products(views, k + 1)
     pop_structs = popular.select(F.coalesce(
         F.sort_array(F.collect_list(F.struct("rank", F.col("product").alias("item")))),

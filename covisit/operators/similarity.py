@@ -133,6 +133,45 @@ def item_similarity(views: DataFrame, customer: str = "customer", product: str =
     return score_pairs(co, norms, product)
 
 
+def direct_neighbors(views: DataFrame, wanted: DataFrame, customer: str = "customer",
+                     product: str = "product") -> DataFrame:
+    """Model neighbours of a few products, computed without the whole model.
+
+    ``wanted`` has a ``product`` column. Returns ``product, item, value`` for
+    every pair of a wanted product with a co-viewed product, with the same
+    counts, and so the same doubles, as :func:`item_similarity`. The work is
+    the views of the wanted products' customers, not every pair of every
+    basket, so a lookup for one product stays cheap as the catalogue grows.
+    Adaptive execution splits a hot customer's partition of the join.
+    """
+    of_wanted = (views.join(wanted.select(F.col("product").alias(product)), product, "left_semi")
+                 .select(customer, F.col(product).alias("_x")))
+    co = (of_wanted.join(views.select(customer, F.col(product).alias("_q")), customer)
+          .where(F.col("_x") != F.col("_q"))
+          .groupBy("_x", "_q").agg(F.count(F.lit(1)).alias("co")))
+    norms = product_norms(views, product)
+    nx = norms.select(F.col(product).alias("_x"), F.col("n").alias("nx"))
+    nq = norms.select(F.col(product).alias("_q"), F.col("n").alias("nq"))
+    return (co.join(nx, "_x").join(nq, "_q")
+            .select(F.col("_x").alias("product"), F.col("_q").alias("item"),
+                    cosine(F.col("co"), F.col("nx"), F.col("nq")).alias("value")))
+
+
+def first_products(views: DataFrame, customer: str = "customer",
+                   product: str = "product") -> DataFrame:
+    """Products that are the smaller side (``p1``) of at least one model pair.
+
+    ``p`` is a ``p1`` exactly when some customer who viewed it also viewed a
+    larger product, that is when ``p`` is below that customer's largest
+    product. One aggregation per customer and a join replace the pair
+    explosion.
+    """
+    largest = views.groupBy(customer).agg(F.max(product).alias("_largest"))
+    return (views.join(largest, customer)
+            .where(F.col(product) < F.col("_largest"))
+            .select(F.col(product).alias("product")).distinct())
+
+
 def item_similarity_sampled(views: DataFrame, threshold: float,
                             customer: str = "customer", product: str = "product",
                             block_size: int = DEFAULT_BLOCK_SIZE,

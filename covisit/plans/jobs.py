@@ -92,9 +92,15 @@ def item_similarity_sampled_job(spark: SparkSession, tables_dir: str,
     return sim.item_similarity_sampled(views(spark, tables_dir), threshold)
 
 
+def _one_product(spark: SparkSession, product: str) -> DataFrame:
+    return spark.createDataFrame([(product,)], "product STRING")
+
+
 def product_neighbors_job(spark: SparkSession, tables_dir: str,
                           product: str = FEATURED_PRODUCT) -> DataFrame:
-    return rec.product_neighbors(model(spark, tables_dir), product)
+    """Neighbours of one product, from its customers' views rather than the whole model."""
+    return (sim.direct_neighbors(views(spark, tables_dir), _one_product(spark, product))
+            .select("item", "value"))
 
 
 def all_product_neighbors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,18 +109,19 @@ def all_product_neighbors_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def top_k_similar_job(spark: SparkSession, tables_dir: str, product: str = FEATURED_PRODUCT,
                       k: int = 3) -> DataFrame:
-    return rec.top_k_similar(model(spark, tables_dir), product, k)
+    neighbors = sim.direct_neighbors(views(spark, tables_dir), _one_product(spark, product))
+    return rec.best_k(neighbors.select("item", "value"), k)
 
 
 def cold_start_fallback_job(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
-    return rec.cold_start_fallback(model(spark, tables_dir), k)
+    return rec.fallback_from_candidates(sim.first_products(views(spark, tables_dir)), k)
 
 
 def recommend_job(spark: SparkSession, tables_dir: str,
                   products: tuple[str, ...] = (FEATURED_PRODUCT, UNKNOWN_PRODUCT),
                   k: int = 3) -> DataFrame:
     wanted = spark.createDataFrame([(p,) for p in products], "product STRING")
-    return rec.recommend(stored_model(spark, tables_dir), wanted, k)
+    return rec.recommend_from_views(views(spark, tables_dir), wanted, k)
 
 
 def recommend_batch_job(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:

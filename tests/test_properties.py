@@ -104,3 +104,17 @@ def test_query_params_equal_brute_force(spark, queries):
     got = {r.i: (r.a, r.b) for r in df.select(
         "i", query_param(F.col("q"), "C0").alias("a"), query_param(F.col("q"), "p").alias("b")).collect()}
     assert got == {i: (brute_param(q, "C0"), brute_param(q, "p")) for i, q in enumerate(queries)}
+
+
+@SETTINGS
+@given(rows=rows_strategy, wanted=st.lists(products.filter(lambda p: p is not None), min_size=1, max_size=3))
+def test_direct_path_equals_model_path(spark, rows, wanted):
+    views = distinct_interactions(interactions(spark, rows))
+    reqs = spark.createDataFrame([(i, p) for i, p in enumerate(wanted)], "request_id BIGINT, product STRING")
+    via_model = sorted(tuple(r) for r in rec.recommend(item_similarity(views), reqs, 3).collect())
+    direct = sorted(tuple(r) for r in rec.recommend_from_views(views, reqs, 3).collect())
+    assert direct == via_model
+    model_fb = [tuple(r) for r in rec.cold_start_fallback(item_similarity(views), 3).collect()]
+    from covisit.operators.similarity import first_products
+    views_fb = [tuple(r) for r in rec.fallback_from_candidates(first_products(views), 3).collect()]
+    assert sorted(views_fb) == sorted(model_fb)
