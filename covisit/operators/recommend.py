@@ -159,18 +159,22 @@ def _with_neighbor_lists(neighbors: DataFrame, requests: DataFrame, k: int, prod
 
 def recommend(model: DataFrame, requests: DataFrame, k: int = DEFAULT_TOP,
               product_col: str = "product",
-              max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+              max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+              fallback: DataFrame | None = None) -> DataFrame:
     """Top ``k`` neighbours per requested product, or the fallback when it has none.
 
     ``requests`` has ``product_col`` and any key columns; every request row gets
     ``rank, item, value`` rows. A product without a pair (unknown or merely
-    isolated) gets the fallback when ``k > 0``.
+    isolated) gets the fallback when ``k > 0``: ``fallback`` when given (a
+    ``rank, item, value`` table, such as a model version's stored list), else
+    the model's :func:`cold_start_fallback`.
     """
     _check_k(k)
     keys = list(requests.columns)
     joined = _with_neighbor_lists(all_product_neighbors(model), requests, k, product_col,
                                   max_broadcast_rows)
-    return _expand(joined, keys, fallback_array(model, k), k)
+    fb = fallback_array_from(fallback) if fallback is not None else fallback_array(model, k)
+    return _expand(joined, keys, fb, k)
 
 
 def recommend_from_views(views: DataFrame, requests: DataFrame, k: int = DEFAULT_TOP,

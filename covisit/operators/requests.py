@@ -103,11 +103,15 @@ def fallback_text_from(fallback: DataFrame):
     return fallback.select(F.coalesce(_render(recs), F.lit(""))).scalar()
 
 
-def answer_requests(log: DataFrame, model: DataFrame, k: int = DEFAULT_TOP) -> DataFrame:
+def answer_requests(log: DataFrame, model: DataFrame, k: int = DEFAULT_TOP,
+                    fallback: DataFrame | None = None) -> DataFrame:
     """Answer a request log ``request_id, method, query`` against ``model``.
 
     The serving table is written once to shared storage, so its size can be
-    checked before it is broadcast and its plan runs once.
+    checked before it is broadcast and the model's plan runs once for it. The
+    fallback list is ``fallback`` when given (a ``rank, item, value`` table,
+    such as a model version's stored list), else the model's own.
     """
     serving = materialize(top_k_table(model, k), "serving")
-    return answer_with_serving(log, serving, fallback_text(model, k))
+    text = fallback_text_from(fallback) if fallback is not None else fallback_text(model, k)
+    return answer_with_serving(log, serving, text)

@@ -42,10 +42,16 @@ def model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stored_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The model written once to shared storage, for jobs that read it more than once."""
+    """The model written once to shared storage, for jobs that read it twice.
+
+    The serving jobs read the model for the neighbour lists and again for the
+    fallback list. Writing it costs one model-sized write, which is bounded by
+    the catalogue, where a second pass over the views would grow with them.
+    """
     return fs.materialize(model(spark, tables_dir), "model")
 
 
+
 def distinct_interactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views(spark, tables_dir)
 
@@ -134,7 +140,7 @@ def popular_fallback_recommend_job(spark: SparkSession, tables_dir: str, k: int
     """Top three per valid request, falling back to the most viewed other products."""
     v = views(spark, tables_dir)
     valid = valid_requests(read_table(spark, tables_dir, "request_log"))
-    out = rec.recommend_popular_fallback(fs.materialize(sim.item_similarity(v), "model"), v,
+    out = rec.recommend_popular_fallback(sim.item_similarity(v), v,
                                          valid.select("request_id", "product"), k)
     return out.select("request_id", "rank", "item", "value")
 
@@ -174,9 +180,9 @@ def parse_event_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_event_lines(read_table(spark, tables_dir, "view_stream"), keep=("line_id",))
 
 
-def answer_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def answer_requests_job(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     return answer_requests(read_table(spark, tables_dir, "request_log"),
-                           stored_model(spark, tables_dir))
+                           stored_model(spark, tables_dir), k)
 
 
 def document_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -130,3 +130,11 @@ def test_popular_fallback_skips_the_requested_product(spark):
     assert sorted(got[2]) == [(1, "Solo", 0.0), (2, "P201", 0.0), (3, "P101", 0.0)]
     assert [i for _, i, _ in sorted(got[3])] == ["P101", "P121", "P201"]
     assert rec.recommend_popular_fallback(m, views, req, 0).count() == 0
+
+
+def test_given_fallback_table_is_used(spark):
+    m = model_df(spark, F4)
+    fb = spark.createDataFrame([(1, "Z1", 0.0), (2, "Z2", 0.0)], "rank BIGINT, item STRING, value DOUBLE")
+    wanted = spark.createDataFrame([("P999",)], "product STRING")
+    got = sorted((r["rank"], r["item"]) for r in rec.recommend(m, wanted, 3, fallback=fb).collect())
+    assert got == [(1, "Z1"), (2, "Z2")]
