@@ -53,24 +53,29 @@ def stored_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_interactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct (customer, product) of the history with both keys."""
     return views(spark, tables_dir)
 
 
 def customer_dictionary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A dense zero-based index for every customer with a complete view."""
     return indexing.dense_index(views(spark, tables_dir), "customer")
 
 
 def product_dictionary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A dense zero-based index for every product with a complete view."""
     return indexing.dense_index(views(spark, tables_dir), "product")
 
 
 def encode_interactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct views as integer-coded cells of the customer-by-product matrix."""
     v = views(spark, tables_dir)
     return indexing.encode_interactions(v, indexing.dense_index(v, "customer"),
                                         indexing.dense_index(v, "product"))
 
 
 def decode_similarity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model computed on integer codes and mapped back to product names."""
     v = views(spark, tables_dir)
     products = indexing.dense_index(v, "product")
     cells = indexing.encode_interactions(v, indexing.dense_index(v, "customer"), products)
@@ -78,23 +83,28 @@ def decode_similarity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_baskets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's distinct products, sorted, with their count."""
     return sim.customer_baskets(views(spark, tables_dir))
 
 
 def product_norms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's distinct customers and its column norm."""
     return sim.product_norms(views(spark, tables_dir))
 
 
 def cooccurrence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct customers shared by every co-viewed pair of products."""
     return sim.cooccurrence(views(spark, tables_dir))
 
 
 def item_similarity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exact cosine similarity between every pair of co-viewed products."""
     return model(spark, tables_dir)
 
 
 def item_similarity_sampled_job(spark: SparkSession, tables_dir: str,
                                 threshold: float = 0.9) -> DataFrame:
+    """The sampled (DIMSUM) approximation of the model at ``threshold``."""
     return sim.item_similarity_sampled(views(spark, tables_dir), threshold)
 
 
@@ -110,27 +120,32 @@ def product_neighbors_job(spark: SparkSession, tables_dir: str,
 
 
 def all_product_neighbors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both directions of every model pair: a neighbour list per product."""
     return rec.all_product_neighbors(model(spark, tables_dir))
 
 
 def top_k_similar_job(spark: SparkSession, tables_dir: str, product: str = FEATURED_PRODUCT,
                       k: int = 3) -> DataFrame:
+    """The ``k`` best neighbours of one product, from its customers' views."""
     neighbors = sim.direct_neighbors(views(spark, tables_dir), _one_product(spark, product))
     return rec.best_k(neighbors.select("item", "value"), k)
 
 
 def cold_start_fallback_job(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The fallback list: the ``k`` smallest first products of model pairs."""
     return rec.fallback_from_candidates(sim.first_products(views(spark, tables_dir)), k)
 
 
 def recommend_job(spark: SparkSession, tables_dir: str,
                   products: tuple[str, ...] = (FEATURED_PRODUCT, UNKNOWN_PRODUCT),
                   k: int = 3) -> DataFrame:
+    """Top ``k`` or the fallback for a few products, computed from the views."""
     wanted = spark.createDataFrame([(p,) for p in products], "product STRING")
     return rec.recommend_from_views(views(spark, tables_dir), wanted, k)
 
 
 def recommend_batch_job(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """Top ``k`` or the fallback for every valid request of the request log."""
     valid = valid_requests(read_table(spark, tables_dir, "request_log"))
     out = rec.recommend(stored_model(spark, tables_dir), valid.select("request_id", "product"), k)
     return out.select("request_id", "rank", "item", "value")
@@ -159,28 +174,34 @@ def stream_lateness_report_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def all_products_top3_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The serving table: the three best neighbours of every product."""
     return rec.top_k_table(model(spark, tables_dir), 3)
 
 
 def popular_products_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` products with most distinct customers."""
     return rec.popular_products(views(spark, tables_dir), k)
 
 
 def personalised_recommend_job(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """Top ``k`` neighbours per valid request that its customer never viewed."""
     v = views(spark, tables_dir)
     valid = valid_requests(read_table(spark, tables_dir, "request_log"))
     return rec.personalised_recommend(sim.item_similarity(v), v, valid, k)
 
 
 def parse_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer and product parameters of every request."""
     return parse_requests(read_table(spark, tables_dir, "request_log"))
 
 
 def parse_event_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stream line parsed into customer and product, with its line id."""
     return parse_event_lines(read_table(spark, tables_dir, "view_stream"), keep=("line_id",))
 
 
 def answer_requests_job(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """A status code and response text for every request, from the history's model."""
     return answer_requests(read_table(spark, tables_dir, "request_log"),
                            stored_model(spark, tables_dir), k)
 
