@@ -88,6 +88,31 @@ def answer_with_serving(log: DataFrame, serving: DataFrame, fallback_text,
     return joined.select("request_id", code.alias("code"), response.alias("response"))
 
 
+def serving_coverage(log: DataFrame, paired: DataFrame) -> DataFrame:
+    """Per day of arrival: requests, valid ones, and how the valid ones were answered.
+
+    ``log`` has ``received_at, method, query``; ``paired`` lists the products
+    that have neighbours (one row per product). Output ``day, requests,
+    valid, from_neighbors, from_fallback``. The product list is joined
+    without hints, so adaptive execution broadcasts it once measured and the
+    request log is not shuffled for it.
+    """
+    parsed = log.select(F.to_date(F.col("received_at").cast("timestamp")).alias("day"),
+                        ((F.col("method") == "GET")
+                         & query_param(F.col("query"), "customer").isNotNull()
+                         & query_param(F.col("query"), "product").isNotNull()).alias("valid"),
+                        query_param(F.col("query"), "product").alias("product"))
+    flagged = parsed.join(paired.select(F.col("product").alias("_p"), F.lit(True).alias("_paired")),
+                          F.col("product") == F.col("_p"), "left")
+    valid = F.coalesce(F.col("valid"), F.lit(False))
+    paired_col = F.coalesce(F.col("_paired"), F.lit(False))
+    return (flagged.groupBy("day")
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.count(F.when(valid, F.lit(1))).alias("valid"),
+                 F.count(F.when(valid & paired_col, F.lit(1))).alias("from_neighbors"),
+                 F.count(F.when(valid & ~paired_col, F.lit(1))).alias("from_fallback")))
+
+
 def fallback_text(model: DataFrame, k: int = DEFAULT_TOP):
     """The rendered fallback list of ``model`` as a scalar column."""
     return fallback_text_from(cold_start_fallback(model, k))

@@ -172,6 +172,15 @@ def first_products(views: DataFrame, customer: str = "customer",
             .select(F.col(product).alias("product")).distinct())
 
 
+def paired_products(views: DataFrame, customer: str = "customer",
+                    product: str = "product") -> DataFrame:
+    """Products in at least one model pair: viewed by a customer who viewed another product."""
+    multi = (views.groupBy(customer).agg(F.count(F.lit(1)).alias("_b"))
+             .where(F.col("_b") >= 2).select(customer))
+    return (views.join(multi, customer, "left_semi")
+            .select(F.col(product).alias("product")).distinct())
+
+
 def item_similarity_sampled(views: DataFrame, threshold: float,
                             customer: str = "customer", product: str = "product",
                             block_size: int = DEFAULT_BLOCK_SIZE,

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from covisit.operators import indexing, recommend as rec, similarity as sim
 from covisit.operators.interactions import distinct_interactions, parse_event_lines
-from covisit.operators.requests import answer_requests, parse_requests, valid_requests
+from covisit.operators.requests import (answer_requests, parse_requests, serving_coverage,
+                                        valid_requests)
 from covisit.sources import export, fs
 from covisit.streaming import ingest
 
@@ -173,6 +174,12 @@ def stream_lateness_report_job(spark: SparkSession, tables_dir: str) -> DataFram
     return ingest.lateness_report(read_table(spark, tables_dir, "view_stream"))
 
 
+def serving_coverage_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day of the request log: how many valid requests get neighbours, not the fallback."""
+    return serving_coverage(read_table(spark, tables_dir, "request_log"),
+                            sim.paired_products(views(spark, tables_dir)))
+
+
 def all_products_top3_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The serving table: the three best neighbours of every product."""
     return rec.top_k_table(model(spark, tables_dir), 3)

@@ -28,6 +28,7 @@ CASES = [
     ("request_top3_popular_fallback", jobs.popular_fallback_recommend_job),
     ("model_changes_after_stream", jobs.model_version_diff_job),
     ("stream_lateness_by_hour", jobs.stream_lateness_report_job),
+    ("requests_answered_by_day", jobs.serving_coverage_report_job),
 ]
 
 

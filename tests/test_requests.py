@@ -44,3 +44,17 @@ def test_parse_requests(spark):
     got = {r["request_id"]: (r["customer"], r["product"]) for r in parse_requests(log(spark, rows)).collect()}
     assert got == {1: ("C1", "P1"), 2: ("C1", "P2"), 3: (None, "P1"), 4: (None, None),
                    5: (None, None), 6: ("C=1", "")}
+
+
+def test_serving_coverage(spark):
+    import datetime as dt
+
+    from covisit.operators.requests import serving_coverage
+    day = dt.datetime(2025, 3, 3, 12)
+    log_rows = [(1, day, "GET", "customer=C&product=A"), (2, day, "GET", "customer=C&product=Z"),
+                (3, day, "POST", "customer=C&product=A"), (4, day, "GET", "product=A"),
+                (5, day + dt.timedelta(days=1), "GET", "customer=C&product=A"), (6, day, "GET", None)]
+    log = spark.createDataFrame(log_rows, "request_id BIGINT, received_at TIMESTAMP, method STRING, query STRING")
+    paired = spark.createDataFrame([("A",), ("B",)], "product STRING")
+    got = {r["day"].day: tuple(r)[1:] for r in serving_coverage(log, paired).collect()}
+    assert got == {3: (5, 2, 1, 1), 4: (1, 1, 1, 0)}
