@@ -2,7 +2,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import F1, F1_MODEL, interactions, norm
 from covisit.operators.interactions import conform_records, distinct_interactions

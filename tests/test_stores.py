@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql.utils import AnalysisException
 
 from helpers import F1, interactions, spark_rows
 from covisit.plans import lifecycle
