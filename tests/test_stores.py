@@ -1,5 +1,3 @@
-import os
-
 import pytest
 
 from helpers import F1, interactions, spark_rows
@@ -117,7 +115,7 @@ def test_archive_complete(spark):
     store.put(interactions(spark, AWKWARD), "history")
     lifecycle.archive_store(spark, store, f"{root}/archive")
     assert bag(spark_rows(lifecycle.read_archive(spark, f"{root}/archive"))) == bag(AWKWARD)
-    assert not [n for n in os.listdir(root) if "staging" in n] if root.startswith("/") else True
+    assert not [n for n in fs.list_dirs(spark, root) if "staging" in n]
     with pytest.raises(FileExistsError):
         lifecycle.archive_store(spark, store, f"{root}/archive")
 
