@@ -208,9 +208,13 @@ def parse_event_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def answer_requests_job(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
-    """A status code and response text for every request, from the history's model."""
-    return answer_requests(read_table(spark, tables_dir, "request_log"),
-                           stored_model(spark, tables_dir), k)
+    """A status code and response text for every request, from the history's model.
+
+    The responses are written as a Parquet table and returned read back.
+    """
+    responses = answer_requests(read_table(spark, tables_dir, "request_log"),
+                                stored_model(spark, tables_dir), k)
+    return fs.materialize(responses, "responses")
 
 
 def document_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
