@@ -39,6 +39,10 @@ from pyspark.sql import functions as F
 from covisit.sources import fs
 
 HISTORY_LOAD = "history"
+STORE_SCHEMA = "customer STRING, product STRING, load STRING"
+MODEL_SCHEMA = "p1 STRING, p2 STRING, value DOUBLE"
+SERVING_SCHEMA = "product STRING, rank BIGINT, item STRING, value DOUBLE"
+FALLBACK_SCHEMA = "rank BIGINT, item STRING, value DOUBLE"
 _GEN = re.compile(r"^gen=(\d+)$")
 _VERSION = re.compile(r"^version=(\d+)$")
 
@@ -96,7 +100,9 @@ class InteractionStore:
         cur = self._current()
         if cur is None:
             raise FileNotFoundError(f"no interaction store at {self.root}")
-        return self.spark.read.option("basePath", cur).parquet(cur)
+        # The schema is given so that a generation holding no rows (no data
+        # files, only markers) reads as an empty table.
+        return self.spark.read.schema(STORE_SCHEMA).option("basePath", cur).parquet(cur)
 
     def loads(self) -> list[str]:
         """Load ids of the current generation."""
@@ -163,15 +169,15 @@ class ModelStore:
 
     def read_model(self) -> DataFrame:
         """The newest complete model: ``p1, p2, value``."""
-        return self.spark.read.parquet(f"{self.current_path()}/model")
+        return self.spark.read.schema(MODEL_SCHEMA).parquet(f"{self.current_path()}/model")
 
     def read_serving(self) -> DataFrame:
         """The newest complete serving table: ``product, rank, item, value``."""
-        return self.spark.read.parquet(f"{self.current_path()}/serving")
+        return self.spark.read.schema(SERVING_SCHEMA).parquet(f"{self.current_path()}/serving")
 
     def read_fallback(self) -> DataFrame:
         """The newest complete cold-start list: ``rank, item, value``."""
-        return self.spark.read.parquet(f"{self.current_path()}/fallback")
+        return self.spark.read.schema(FALLBACK_SCHEMA).parquet(f"{self.current_path()}/fallback")
 
     def publish(self, model: DataFrame, k: int = 3) -> str:
         """Write ``model``, its top-``k`` serving table and fallback as the next version.
@@ -186,7 +192,7 @@ class ModelStore:
         nxt = (max(existing) + 1) if existing else 0
         target = f"{self.root}/version={nxt}"
         model.select("p1", "p2", "value").write.mode("errorifexists").parquet(f"{target}/model")
-        written = self.spark.read.parquet(f"{target}/model")
+        written = self.spark.read.schema(MODEL_SCHEMA).parquet(f"{target}/model")
         top_k_table(written, k).write.mode("errorifexists").parquet(f"{target}/serving")
         cold_start_fallback(written, k).write.mode("errorifexists").parquet(f"{target}/fallback")
         fs.touch(self.spark, f"{target}/_COMPLETE")

@@ -129,3 +129,11 @@ def test_documents(spark):
     assert docs == [{"customer": "A", "product": "B"}, {"customer": None, "product": "Ｐ"}]
     m = spark.createDataFrame([("A", "B", 0.1)], "p1 STRING, p2 STRING, value DOUBLE")
     assert json.loads(similarity_documents(m).first().document) == {"p1": "A", "p2": "B", "value": 0.1}
+
+
+def test_empty_history_gives_empty_store_and_model(spark):
+    store, models, _ = stores(spark)
+    store.put(interactions(spark, []), "history")
+    assert store.exists() and store.read().count() == 0
+    assert lifecycle.load_or_train(store, models).count() == 0
+    assert models.read_serving().count() == 0 and models.read_fallback().count() == 0
