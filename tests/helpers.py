@@ -36,10 +36,10 @@ def spark_rows(df):
     return [tuple(r) for r in df.collect()]
 
 
-F1 = [("C1", "P101"), ("C1", "P121"), ("C1", "P131"), ("C1", "P201"),
+SMALL_HISTORY = [("C1", "P101"), ("C1", "P121"), ("C1", "P131"), ("C1", "P201"),
       ("C2", "P101"), ("C2", "P201"), ("C3", "P121"), ("C3", "P201")]
 
-F1_MODEL = {
+SMALL_MODEL = {
     ("P101", "P121"): 0.5,
     ("P101", "P131"): 0.707106781187,
     ("P101", "P201"): 0.816496580928,

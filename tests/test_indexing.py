@@ -1,6 +1,6 @@
 import pytest
 
-from helpers import F1, interactions
+from helpers import SMALL_HISTORY, interactions
 from covisit.operators import indexing
 from covisit.operators.interactions import distinct_interactions
 from covisit.operators.similarity import item_similarity
@@ -22,7 +22,7 @@ def test_dense_index_many_keys(spark):
 
 
 def test_encode_and_decode_equal_direct_model(spark):
-    views = distinct_interactions(interactions(spark, F1 + [("C4", "P234"), ("C1", "P234")]))
+    views = distinct_interactions(interactions(spark, SMALL_HISTORY + [("C4", "P234"), ("C1", "P234")]))
     customers = indexing.dense_index(views, "customer")
     products = indexing.dense_index(views, "product")
     cells = indexing.encode_interactions(views, customers, products)

@@ -1,13 +1,13 @@
 import pytest
 
-from helpers import F1, F1_MODEL, interactions, model_df
+from helpers import SMALL_HISTORY, SMALL_MODEL, interactions, model_df
 from covisit.operators import recommend as rec
 from covisit.operators.interactions import distinct_interactions
 from covisit.operators.similarity import item_similarity
 
-F3 = [("P101", "P121", 0.500), ("P101", "P131", 0.707), ("P101", "P201", 0.816),
+ROUNDED_MODEL = [("P101", "P121", 0.500), ("P101", "P131", 0.707), ("P101", "P201", 0.816),
       ("P121", "P131", 0.707), ("P121", "P201", 0.816), ("P131", "P201", 0.577)]
-F4 = [("P131", "P201", 0.577), ("P101", "P121", 0.500), ("P121", "P131", 0.707),
+MODEL_WITH_TAIL = [("P131", "P201", 0.577), ("P101", "P121", 0.500), ("P121", "P131", 0.707),
       ("P121", "P234", 0.123)]
 
 
@@ -16,7 +16,7 @@ def ranked(df):
 
 
 def test_top_k_orders_and_limits(spark):
-    m = model_df(spark, F3)
+    m = model_df(spark, ROUNDED_MODEL)
     assert ranked(rec.top_k_similar(m, "P101", 3)) == [
         (1, "P201", 0.816), (2, "P131", 0.707), (3, "P121", 0.5)]
     assert ranked(rec.top_k_similar(m, "P121", 2)) == [(1, "P201", 0.816), (2, "P131", 0.707)]
@@ -26,14 +26,14 @@ def test_top_k_orders_and_limits(spark):
 
 
 def test_ties_go_to_smaller_item(spark):
-    m = model_df(spark, [(k[0], k[1], v) for k, v in F1_MODEL.items()])
+    m = model_df(spark, [(k[0], k[1], v) for k, v in SMALL_MODEL.items()])
     assert [i for _, i, _ in ranked(rec.top_k_similar(m, "P201", 3))] == ["P101", "P121", "P131"]
 
 
 def test_fallback_uses_p1_only(spark):
-    assert ranked(rec.cold_start_fallback(model_df(spark, F4), 3)) == [
+    assert ranked(rec.cold_start_fallback(model_df(spark, MODEL_WITH_TAIL), 3)) == [
         (1, "P101", 0.0), (2, "P121", 0.0), (3, "P131", 0.0)]
-    assert ranked(rec.cold_start_fallback(model_df(spark, F4[:1]), 3)) == [(1, "P131", 0.0)]
+    assert ranked(rec.cold_start_fallback(model_df(spark, MODEL_WITH_TAIL[:1]), 3)) == [(1, "P131", 0.0)]
     assert ranked(rec.cold_start_fallback(model_df(spark, []), 3)) == []
 
 
@@ -43,7 +43,7 @@ def test_single_neighbour_not_padded(spark):
 
 
 def test_recommend_with_fallback(spark):
-    m = model_df(spark, F4)
+    m = model_df(spark, MODEL_WITH_TAIL)
     wanted = spark.createDataFrame([("P999",), ("P234",), ("P201",)], "product STRING")
     out = {}
     for r in rec.recommend(m, wanted, 3).collect():
@@ -55,7 +55,7 @@ def test_recommend_with_fallback(spark):
 
 
 def test_recommend_matches_top_k_per_product(spark):
-    views = distinct_interactions(interactions(spark, F1 + [("C4", "P234"), ("C1", "P234")]))
+    views = distinct_interactions(interactions(spark, SMALL_HISTORY + [("C4", "P234"), ("C1", "P234")]))
     m = item_similarity(views)
     products = ["P101", "P121", "P131", "P201", "P234"]
     wanted = spark.createDataFrame([(p,) for p in products], "product STRING")
@@ -68,14 +68,14 @@ def test_recommend_matches_top_k_per_product(spark):
 
 
 def test_all_product_neighbors_symmetric(spark):
-    m = model_df(spark, F3)
+    m = model_df(spark, ROUNDED_MODEL)
     rows = {(r["product"], r["item"]): r["value"] for r in rec.all_product_neighbors(m).collect()}
-    assert len(rows) == 2 * len(F3)
+    assert len(rows) == 2 * len(ROUNDED_MODEL)
     assert all(rows[(b, a)] == v for (a, b), v in rows.items())
 
 
 def test_top_k_table(spark):
-    t = rec.top_k_table(model_df(spark, F3), 2)
+    t = rec.top_k_table(model_df(spark, ROUNDED_MODEL), 2)
     got = {(r["product"], r["rank"]): r["item"] for r in t.collect()}
     assert got[("P101", 1)] == "P201" and got[("P101", 2)] == "P131"
     assert got[("P201", 1)] in ("P101", "P121")
@@ -83,7 +83,7 @@ def test_top_k_table(spark):
 
 
 def test_popular_products(spark):
-    views = distinct_interactions(interactions(spark, F1))
+    views = distinct_interactions(interactions(spark, SMALL_HISTORY))
     got = [(r["rank"], r["product"], r["n"]) for r in rec.popular_products(views, 2).collect()]
     assert sorted(got) == [(1, "P201", 3), (2, "P101", 2)]
 
@@ -105,7 +105,7 @@ def brute_personalised(model_rows, view_rows, requests, k):
 
 @pytest.mark.parametrize("rank_block, fast_ranks", [(1, 64), (2, 4), (16, 1), (16, 5)])
 def test_personalised_matches_brute_force(spark, rank_block, fast_ranks):
-    rows = F1 + [("C4", "P234"), ("C1", "P234"), ("C5", "P101"), ("C5", "P131"), ("C5", "P300"),
+    rows = SMALL_HISTORY + [("C4", "P234"), ("C1", "P234"), ("C5", "P101"), ("C5", "P131"), ("C5", "P300"),
                  ("C6", "P300"), ("C6", "P201")]
     views = distinct_interactions(interactions(spark, rows))
     m = item_similarity(views)
@@ -119,7 +119,7 @@ def test_personalised_matches_brute_force(spark, rank_block, fast_ranks):
 
 def test_popular_fallback_skips_the_requested_product(spark):
     # "Solo" is the most viewed product but has no pair: its viewers viewed nothing else.
-    rows = F1 + [(f"S{i}", "Solo") for i in range(5)]
+    rows = SMALL_HISTORY + [(f"S{i}", "Solo") for i in range(5)]
     views = distinct_interactions(interactions(spark, rows))
     m = item_similarity(views)
     req = spark.createDataFrame([(1, "Solo"), (2, "Nope"), (3, "P131")], "request_id BIGINT, product STRING")
@@ -133,7 +133,7 @@ def test_popular_fallback_skips_the_requested_product(spark):
 
 
 def test_given_fallback_table_is_used(spark):
-    m = model_df(spark, F4)
+    m = model_df(spark, MODEL_WITH_TAIL)
     fb = spark.createDataFrame([(1, "Z1", 0.0), (2, "Z2", 0.0)], "rank BIGINT, item STRING, value DOUBLE")
     wanted = spark.createDataFrame([("P999",)], "product STRING")
     got = sorted((r["rank"], r["item"]) for r in rec.recommend(m, wanted, 3, fallback=fb).collect())

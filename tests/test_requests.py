@@ -6,7 +6,7 @@ def log(spark, rows):
     return spark.createDataFrame(rows, "request_id BIGINT, method STRING, query STRING")
 
 
-def test_f7_responses(spark):
+def test_responses_for_each_check(spark):
     m = model_df(spark, [("A", "B", 0.89)])
     rows = [(1, "POST", ""), (2, "GET", ""), (3, "GET", "customer=C"), (4, "GET", "customer=C&product=A"),
             (5, "get", "customer=C&product=A"), (6, "GET", None), (7, "GET", "product=A"),

@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from helpers import F1, F1_MODEL, interactions, norm
+from helpers import SMALL_HISTORY, SMALL_MODEL, interactions, norm
 from covisit.operators.interactions import conform_records, distinct_interactions
 from covisit.operators import similarity as sim
 
@@ -18,51 +18,51 @@ def assert_model(got, expected):
         assert got[key] == pytest.approx(value, abs=1e-12)
 
 
-def f1_views(spark, rows=F1):
+def small_views(spark, rows=SMALL_HISTORY):
     return distinct_interactions(interactions(spark, rows))
 
 
-def test_f1_model(spark):
-    assert_model(model_dict(sim.item_similarity(f1_views(spark))), F1_MODEL)
+def test_small_history_model(spark):
+    assert_model(model_dict(sim.item_similarity(small_views(spark))), SMALL_MODEL)
 
 
 @pytest.mark.parametrize("block_size", [1, 2, 3])
 def test_blocked_pairs_equal_plain(spark, block_size):
-    got = model_dict(sim.item_similarity(f1_views(spark), block_size=block_size))
-    assert_model(got, F1_MODEL)
+    got = model_dict(sim.item_similarity(small_views(spark), block_size=block_size))
+    assert_model(got, SMALL_MODEL)
 
 
 def test_duplicates_nulls_and_order_change_nothing(spark):
-    rows = F1 * 2 + [(None, "P101"), ("C1", None), (None, None)]
+    rows = SMALL_HISTORY * 2 + [(None, "P101"), ("C1", None), (None, None)]
     random.Random(7).shuffle(rows)
-    assert_model(model_dict(sim.item_similarity(f1_views(spark, rows))), F1_MODEL)
+    assert_model(model_dict(sim.item_similarity(small_views(spark, rows))), SMALL_MODEL)
 
 
 def test_single_product_customer_only_changes_n(spark):
-    got = model_dict(sim.item_similarity(f1_views(spark, F1 + [("C9", "P131")])))
-    assert set(got) == set(F1_MODEL)
+    got = model_dict(sim.item_similarity(small_views(spark, SMALL_HISTORY + [("C9", "P131")])))
+    assert set(got) == set(SMALL_MODEL)
     assert got[("P101", "P131")] == pytest.approx(1 / math.sqrt(2 * 2))
-    assert got[("P121", "P201")] == pytest.approx(F1_MODEL[("P121", "P201")], abs=1e-12)
+    assert got[("P121", "P201")] == pytest.approx(SMALL_MODEL[("P121", "P201")], abs=1e-12)
 
 
 def test_new_isolated_product_adds_no_pair(spark):
-    assert_model(model_dict(sim.item_similarity(f1_views(spark, F1 + [("C9", "P900")]))), F1_MODEL)
+    assert_model(model_dict(sim.item_similarity(small_views(spark, SMALL_HISTORY + [("C9", "P900")]))), SMALL_MODEL)
 
 
 def test_empty_and_single_baskets_give_empty_model(spark):
-    assert sim.item_similarity(f1_views(spark, [])).count() == 0
-    assert sim.item_similarity(f1_views(spark, [("C1", "P1"), ("C2", "P2")])).count() == 0
+    assert sim.item_similarity(small_views(spark, [])).count() == 0
+    assert sim.item_similarity(small_views(spark, [("C1", "P1"), ("C2", "P2")])).count() == 0
 
 
 def test_example_from_definition(spark):
     rows = [("c1", "A"), ("c1", "B"), ("c1", "C"), ("c2", "A"), ("c2", "C"), ("c3", "B"), ("c3", "C")]
-    got = model_dict(sim.item_similarity(f1_views(spark, rows)))
+    got = model_dict(sim.item_similarity(small_views(spark, rows)))
     assert got[("A", "C")] == pytest.approx(2 / math.sqrt(6))
 
 
 def test_keys_compare_exactly(spark):
     rows = [("C1", "P1"), ("C1", " P1"), ("C1", "p1"), ("C1", "Ｐ" + "1")]
-    got = model_dict(sim.item_similarity(f1_views(spark, rows)))
+    got = model_dict(sim.item_similarity(small_views(spark, rows)))
     assert len(got) == 6
     assert all(v == pytest.approx(1.0) for v in got.values())
 
@@ -72,13 +72,13 @@ def test_equal_ratios_tie_exactly(spark):
     rows = ([("a", "X"), ("a", "Y"), ("b", "X"), ("c", "Y")]
             + [(f"d{i}", "U") for i in range(4)] + [(f"d{i}", "V") for i in range(2)]
             + [(f"e{i}", "V") for i in range(2, 4)] + [("d0", "W")] + [("d1", "W")])
-    got = model_dict(sim.item_similarity(f1_views(spark, rows)))
+    got = model_dict(sim.item_similarity(small_views(spark, rows)))
     assert got[("X", "Y")] == 0.5
     assert got[("U", "V")] == 0.5
 
 
 def test_norms_and_baskets(spark):
-    v = f1_views(spark)
+    v = small_views(spark)
     norms = {r.product: (r.n, r.norm) for r in sim.product_norms(v).collect()}
     assert norms["P201"] == (3, pytest.approx(math.sqrt(3)))
     baskets = {r.customer: (r.n_products, r.products) for r in sim.customer_baskets(v).collect()}
@@ -86,13 +86,13 @@ def test_norms_and_baskets(spark):
 
 
 def test_cooccurrence(spark):
-    co = {(r.p1, r.p2): r.co for r in sim.cooccurrence(f1_views(spark)).collect()}
+    co = {(r.p1, r.p2): r.co for r in sim.cooccurrence(small_views(spark)).collect()}
     assert co == {("P101", "P121"): 1, ("P101", "P131"): 1, ("P101", "P201"): 2,
                   ("P121", "P131"): 1, ("P121", "P201"): 2, ("P131", "P201"): 1}
 
 
 def test_sampled_zero_threshold_is_exact(spark):
-    assert_model(model_dict(sim.item_similarity_sampled(f1_views(spark), 0.0)), F1_MODEL)
+    assert_model(model_dict(sim.item_similarity_sampled(small_views(spark), 0.0)), SMALL_MODEL)
 
 
 def test_sampled_keeps_unsampled_pairs_exact(spark):
@@ -100,7 +100,7 @@ def test_sampled_keeps_unsampled_pairs_exact(spark):
     # products g = 10 ln 12 / 0.9 = 27.6, so only A and B are sampled.
     rows = [(f"c{i}", "A") for i in range(40)] + [(f"c{i}", "B") for i in range(40)]
     rows += [(f"t{i}", f"R{i % 10}") for i in range(20)] + [(f"t{i}", f"R{(i + 1) % 10}") for i in range(20)]
-    v = f1_views(spark, rows)
+    v = small_views(spark, rows)
     exact = model_dict(sim.item_similarity(v))
     approx = model_dict(sim.item_similarity_sampled(v, 0.9))
     for key, value in approx.items():

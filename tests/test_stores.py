@@ -1,6 +1,6 @@
 import pytest
 
-from helpers import F1, interactions, spark_rows
+from helpers import SMALL_HISTORY, interactions, spark_rows
 from covisit.plans import lifecycle
 from covisit.sources import fs
 from covisit.sources.export import interaction_documents, similarity_documents, write_documents
@@ -53,11 +53,11 @@ def test_csv_header_only_first_line(spark, tmp_path):
 def test_interaction_store_put_replace_and_loads(spark):
     store, _, _ = stores(spark)
     assert not store.exists()
-    store.put(interactions(spark, F1), "history")
+    store.put(interactions(spark, SMALL_HISTORY), "history")
     store.put(interactions(spark, [("C9", "P1")]), "stream-a-0")
     store.put(interactions(spark, [("C9", "P2"), ("C9", "P3")]), "stream-a-0")
     assert store.loads() == ["history", "stream-a-0"]
-    assert bag(spark_rows(store.read())) == bag(F1 + [("C9", "P2"), ("C9", "P3")])
+    assert bag(spark_rows(store.read())) == bag(SMALL_HISTORY + [("C9", "P2"), ("C9", "P3")])
     store.replace(interactions(spark, [("X", "Y")]))
     assert spark_rows(store.read()) == [("X", "Y")]
 
@@ -65,17 +65,17 @@ def test_interaction_store_put_replace_and_loads(spark):
 def test_bootstrap_only_once(spark, tmp_path):
     store, _, _ = stores(spark)
     first = fs.new_run_dir(spark, "test-first")
-    write_history_csv(interactions(spark, F1), first)
+    write_history_csv(interactions(spark, SMALL_HISTORY), first)
     with pytest.raises(ValueError):
         lifecycle.bootstrap_history(spark, store, None)
     assert lifecycle.bootstrap_history(spark, store, first)
     assert not lifecycle.bootstrap_history(spark, store, str(tmp_path / "never-read"))
-    assert bag(spark_rows(store.read())) == bag(F1)
+    assert bag(spark_rows(store.read())) == bag(SMALL_HISTORY)
 
 
 def test_load_or_train_and_restart(spark):
     store, models, _ = stores(spark)
-    store.put(interactions(spark, F1), "history")
+    store.put(interactions(spark, SMALL_HISTORY), "history")
     first = {(r.p1, r.p2) for r in lifecycle.load_or_train(store, models).collect()}
     assert len(first) == 6 and models.versions() == [0]
     store.put(interactions(spark, [("C4", "P234"), ("C1", "P234")]), "stream-s-0")
@@ -90,7 +90,7 @@ def test_load_or_train_and_restart(spark):
 
 def test_incomplete_version_is_not_served(spark):
     store, models, _ = stores(spark)
-    store.put(interactions(spark, F1), "history")
+    store.put(interactions(spark, SMALL_HISTORY), "history")
     lifecycle.train(store, models)
     interactions(spark, [("A", "B")]).toDF("p1", "p2").write.parquet(f"{models.root}/version=1/model")
     assert models.current_path().endswith("version=0")
@@ -98,7 +98,7 @@ def test_incomplete_version_is_not_served(spark):
 
 def test_missing_history_and_compaction(spark):
     store, _, _ = stores(spark)
-    store.put(interactions(spark, F1 + [(None, "P1"), (None, "P1")]), "history")
+    store.put(interactions(spark, SMALL_HISTORY + [(None, "P1"), (None, "P1")]), "history")
     backfill = interactions(spark, [("C1", "P101"), ("C9", "P1"), ("C9", "P1"), (None, "P1"),
                                     ("C1", None), ("C1", None)])
     load = lifecycle.load_missing_history(store, backfill)
