@@ -21,8 +21,6 @@ execution broadcasts them once their measured size is known to be small.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -235,7 +233,3 @@ def model_diff(old: DataFrame, new: DataFrame) -> DataFrame:
             .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
             .select("p1", "p2", "old_value", "new_value", change.alias("change")))
 
-
-def dimsum_gamma(n_products: int, threshold: float) -> float:
-    """The oversampling parameter ``g`` for ``n_products`` and ``threshold``."""
-    return 10.0 * math.log(n_products) / threshold
