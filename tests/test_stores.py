@@ -137,3 +137,14 @@ def test_empty_history_gives_empty_store_and_model(spark):
     assert store.exists() and store.read().count() == 0
     assert lifecycle.load_or_train(store, models).count() == 0
     assert models.read_serving().count() == 0 and models.read_fallback().count() == 0
+
+
+def test_consolidate_keeps_every_row(spark):
+    store, _, _ = stores(spark)
+    store.put(interactions(spark, SMALL_HISTORY + [(None, "P1")]), "history")
+    for i in range(3):
+        store.put(interactions(spark, [("C9", "P1"), ("C9", "P1")]), f"stream-s-{i}")
+    before = bag(spark_rows(store.read()))
+    lifecycle.consolidate_store(store, files=2)
+    assert store.loads() == ["consolidated"]
+    assert bag(spark_rows(store.read())) == before
