@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covisit.operators import indexing, recommend as rec, similarity as sim
+from covisit.operators import indexing, keys, recommend as rec, similarity as sim
 from covisit.operators.interactions import distinct_interactions, parse_event_lines
 from covisit.operators.requests import (answer_requests, parse_requests, serving_coverage,
                                         valid_requests)
@@ -180,6 +180,11 @@ def serving_coverage_report_job(spark: SparkSession, tables_dir: str) -> DataFra
                             sim.paired_products(views(spark, tables_dir)))
 
 
+def key_variants_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer and product keys of the history that differ only by blanks, width or case."""
+    return keys.key_variants(history(spark, tables_dir))
+
+
 def all_products_top3_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The serving table: the three best neighbours of every product."""
     return rec.top_k_table(model(spark, tables_dir), 3)

@@ -29,6 +29,7 @@ CASES = [
     ("model_changes_after_stream", jobs.model_version_diff_job),
     ("stream_lateness_by_hour", jobs.stream_lateness_report_job),
     ("requests_answered_by_day", jobs.serving_coverage_report_job),
+    ("key_variants_by_form", jobs.key_variants_report_job),
 ]
 
 
