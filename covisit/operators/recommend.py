@@ -217,13 +217,13 @@ def recommend_popular_fallback(model: DataFrame, views: DataFrame, requests: Dat
     keys = list(requests.columns)
     joined = _with_neighbor_lists(all_product_neighbors(model), requests, k, product_col,
                                   max_broadcast_rows)
-    popular = popular_products(views, k + 1)
-    pop_structs = popular.select(F.coalesce(
+    ranked_popular = F.coalesce(
         F.sort_array(F.collect_list(F.struct("rank", F.col("product").alias("item")))),
-        F.array().cast("array<struct<rank:bigint,item:string>>"))).scalar()
-    pop_items = popular.select(F.coalesce(
-        F.transform(F.sort_array(F.collect_list(F.struct("rank", "product"))), lambda e: e["product"]),
-        F.array().cast("array<string>"))).scalar()
+        F.array().cast("array<struct<rank:bigint,item:string>>"))
+    popular = popular_products(views, k + 1).select(
+        F.struct(ranked_popular.alias("ranked"),
+                 F.transform(ranked_popular, lambda e: e["item"]).alias("items")).alias("p")).scalar()
+    pop_structs, pop_items = popular["ranked"], popular["items"]
     found = (joined.where(F.col("recs").isNotNull())
              .select(*keys, F.inline(F.col("recs"))))
     missing = (joined.where(F.col("recs").isNull() & F.lit(k > 0))
