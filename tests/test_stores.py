@@ -148,3 +148,12 @@ def test_consolidate_keeps_every_row(spark):
     lifecycle.consolidate_store(store, files=2)
     assert store.loads() == ["consolidated"]
     assert bag(spark_rows(store.read())) == before
+
+
+def test_csv_single_file_of_a_directory(spark, tmp_path):
+    d = tmp_path / "hist"
+    d.mkdir()
+    (d / "a.csv").write_text("customer,product\nC1,P1\nC1,P1\n")
+    (d / "b.csv").write_text("customer,product\nC2,\n")
+    assert bag(spark_rows(read_history_csv(spark, str(d / "a.csv")))) == [("C1", "P1"), ("C1", "P1")]
+    assert bag(spark_rows(read_history_csv(spark, str(d)))) == bag([("C1", "P1"), ("C1", "P1"), ("C2", None)])
