@@ -23,6 +23,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from math import sqrt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -107,7 +108,7 @@ def text_nodes(html: str) -> list[Node]:
     return nodes
 
 
-def content_containers(nodes: list[Node], share: float = 0.1, reach: int = 2) -> set[int]:
+def content_containers(nodes: list[Node], share: float = 0.05, reach: int = 2) -> set[int]:
     """The containers whose fused path ratio is at least ``share`` of the best one."""
     length, marks, count = defaultdict(int), defaultdict(int), defaultdict(int)
     filled = [n for n in nodes if not n.text.isspace()]
@@ -119,7 +120,7 @@ def content_containers(nodes: list[Node], share: float = 0.1, reach: int = 2) ->
     total, weight = defaultdict(float), defaultdict(int)
     for i, n in enumerate(filled):
         near = ratio[max(0, i - reach):i + reach + 1]
-        total[n.container] += len(n.text) * sum(near) / len(near)
+        total[n.container] += len(n.text) * sqrt(ratio[i] * sum(near) / len(near))
         weight[n.container] += len(n.text)
     fused = {c: total[c] / weight[c] for c in total}
     return {c for c, score in fused.items() if score >= share * max(fused.values())}

@@ -64,7 +64,7 @@ def _with_odds(rows: DataFrame, rates: DataFrame, prefer: float, most: float, se
     u = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     odds = (F.col("u") / (1 - F.col("u"))) / (F.col("p") / (1 - F.col("p")))
     return rows.join(rates, "grp").withColumn(
-        "expected", F.least(F.lit(most), F.coalesce(F.col("target") / F.col("source_size") * lean, F.lit(0.0)))).withColumn(
+        "expected", F.least(F.lit(most), F.coalesce(F.try_divide("target", "source_size") * lean, F.lit(0.0)))).withColumn(
         "certain", F.floor("expected")).withColumn("p", F.col("expected") - F.col("certain")).withColumn(
         "u", u).withColumn("rank", F.when(F.col("p") > 0, odds / (1 + odds)).otherwise(1.0)).drop("expected", "p", "u")
 
@@ -99,7 +99,7 @@ def with_copies(docs: DataFrame, total: float = 1.5, most: int = 2, prefer: floa
     lean = F.pow(F.col("size") + 1.0, F.lit(prefer))
     sums = rows.groupBy("grp").agg(
         F.first("source").alias("source"), F.sum("size").alias("source_size"),
-        (F.sum(lean * F.col("size")) / F.sum("size")).alias("mean_lean"))
+        F.try_divide(F.sum(lean * F.col("size")), F.sum("size")).alias("mean_lean"))
     sums = fs.materialize(sums, "sources")
     rates = fs.materialize(source_targets(sums, total, most).join(sums.select("grp", "mean_lean"), "grp"), "targets")
     cuts = fs.materialize(_cuts(_with_odds(rows, rates, prefer, most, seed)), "cuts")

@@ -52,7 +52,12 @@ def byte_stream(data: np.ndarray, words: w.Words, n_texts: int, order: int) -> t
     first = np.concatenate([[0], np.cumsum(size)]) + order
     out = np.full(first[-1], SPACE, np.uint8)
     out[:order] = END
-    out[np.arange(len(chars)) + np.repeat(shift, lengths)] = chars
+    coded_at = np.ones(len(out), bool)
+    coded_at[:order] = False
+    coded_at[np.cumsum(lengths) + shift] = False
+    for i in range(order):
+        coded_at[first[1:] - 1 - i] = False
+    out[coded_at] = chars
     for i in range(order):
         out[first[1:] - 1 - i] = END
     return out, first[:-1]
@@ -126,26 +131,24 @@ def code_lengths(packed: np.ndarray, counts: np.ndarray, order: int,
 
 
 class Lookup:
-    """Values by 64-bit key, zero for a key that is missing: an open table, then a search for displaced keys."""
-
-    def __init__(self, keys: np.ndarray, values: np.ndarray):
-        order = np.argsort(keys)
-        self.keys, self.values = keys[order], values[order]
-        self.shift = np.uint64(64 - max(8, (4 * len(keys)).bit_length()))
-        slots = 1 << (64 - int(self.shift))
-        self.at_key, self.at_value = np.zeros(slots, np.uint64), np.zeros(slots)
-        self.at_key[self._slot(keys)], self.at_value[self._slot(keys)] = keys, values
-
-    def _slot(self, keys: np.ndarray) -> np.ndarray:
-        return (keys * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
+    """Values by 64-bit key, zero for a missing one: a hash table, and another one for keys whose slot was taken."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray, turn: int = 0):
+        self.times = w.mix(np.array([turn + 1], np.uint64)) | np.uint64(1)
+        bits = max(8, (2 * len(keys)).bit_length())
+        self.shift = np.uint64(64 - bits)
+        self.keys, self.values = np.zeros(1 << bits, np.uint64), np.zeros(1 << bits)
+        slot = (keys * self.times) >> self.shift
+        self.keys[slot], self.values[slot] = keys, values
+        out = self.keys[slot] != keys
+        self.rest = Lookup(keys[out], values[out], turn + 1) if out.any() else None
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        slot = self._slot(keys)
-        found = self.at_value[slot]
-        other = np.flatnonzero(self.at_key[slot] != keys)
+        slot = (keys * self.times) >> self.shift
+        found = self.values[slot]
+        other = np.flatnonzero(self.keys[slot] != keys)
         if len(other):
-            at = np.searchsorted(self.keys, keys[other]).clip(max=max(0, len(self.keys) - 1))
-            found[other] = np.where(self.keys[at] == keys[other], self.values[at], 0) if len(self.keys) else 0
+            found[other] = self.rest[keys[other]] if self.rest else 0
         return found
 
 
@@ -169,9 +172,12 @@ def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size += len(data)
         part = part.filter(pc.invert(part["held_out"]))
         if part.num_rows:
-            keys, _, packed, _, mask = _read(part, 1)
-            pairs += np.bincount(packed[mask].astype(np.int64), minlength=1 << 16)
-            n_words, n_texts = n_words + len(keys), n_texts + part.num_rows
+            data, offsets = w.flat(part["text"])
+            words = w.find_words(data, offsets, keyed=False)
+            stream, starts = byte_stream(data, words, part.num_rows, 1)
+            pairs += np.bincount(contexts(stream, 1)[coded(starts, len(stream), 1)].astype(np.int64),
+                                 minlength=1 << 16)
+            n_words, n_texts = n_words + len(words.text), n_texts + part.num_rows
     seen = np.flatnonzero(pairs)
     yield pa.RecordBatch.from_arrays(
         [pa.array(np.concatenate([seen, [-1, -2, -3]])),
@@ -187,8 +193,12 @@ def _entries(order: int):
             keys, text, packed, starts, mask = _read(part, order)
             learn = ~part["held_out"].to_numpy(zero_copy_only=False)
             of_byte = np.repeat(learn, np.diff(np.append(starts, len(packed))))
-            found.append(tally(np.concatenate([keys, packed[mask]]),
-                               np.concatenate([learn[text], of_byte[mask]]).astype(np.int64)))
+            for chosen in (keys[learn[text]], packed[mask & of_byte]):
+                found.append(np.unique(chosen, return_counts=True))
+            for chosen in (keys[~learn[text]], packed[mask & ~of_byte]):
+                found.append((new := np.unique(chosen), np.zeros(len(new), np.int64)))
+            if sum(len(x) for x, _ in found) > 1_000_000 + 2 * len(found[0][0]):
+                found = [tally(*(np.concatenate(x) for x in zip(*found)))]
         keys, counts = tally(*(np.concatenate(x) for x in zip(*found)))
         return pa.table({"block": np.full(len(keys), block["block"][0].as_py()),
                          "key": keys.view(np.int64), "n": counts})
@@ -212,7 +222,7 @@ def _scores(order: int):
                 "doc_id": part["doc_id"], "held_out": part["held_out"],
                 "n_words": np.bincount(text, minlength=part.num_rows),
                 "n_known": np.bincount(text[c > 0], minlength=part.num_rows),
-                "log_counts": np.bincount(text, np.log10(c + 1), part.num_rows),
+                "log_counts": np.bincount(text, np.log10(c + 1), part.num_rows).astype(float),
                 "score": np.add.reduceat(bits, starts)}))
         result = pa.concat_tables(out)
         new = np.zeros(len(result), np.int64)
@@ -223,7 +233,7 @@ def _scores(order: int):
 
 
 def score_texts(docs: DataFrame, held_out: Column, order: int = ORDER,
-                block_bytes: int = 48 << 20) -> DataFrame:
+                block_bytes: int = 32 << 20) -> DataFrame:
     """The model's and the baseline's log10 probability of every text.
 
     Texts where ``held_out`` is true are scored but not learned from. Null texts

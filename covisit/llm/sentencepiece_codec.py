@@ -28,6 +28,8 @@ from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 from covisit.llm import words as w
 
 SPACE = "▁"
+#: Field 3 (normaliser) with field 3 (add a leading space) set to false.
+NO_PREFIX = b"\x1a\x02\x18\x00"
 NORMAL, UNKNOWN, CONTROL, USER, UNUSED, BYTE = range(1, 7)
 
 
@@ -142,7 +144,8 @@ class Encoder:
         self.model = parse_model(content)
         self.by_word = splits_at_spaces(self.model)
         self.tokenizer = build_tokenizer(self.model, False if self.by_word else None)
-        self.peer = SentencePieceProcessor(model_proto=content)
+        # A message that is appended overrides: words bring their own leading space.
+        self.peer = SentencePieceProcessor(model_proto=content + (NO_PREFIX if self.by_word else b""))
         self._forget()
 
     def __call__(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
@@ -190,10 +193,9 @@ class Encoder:
         self.start, self.size, self.good = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool)
 
     def _learn(self, keys: np.ndarray, words: list[str]) -> None:
-        cut = int(self.model.add_prefix)
         ids = _ids(self.tokenizer, words)
         again = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
-        peers = self.peer.encode([x[cut:] for x in words], num_threads=1)
+        peers = self.peer.encode(words, num_threads=1)
         good = [a == b and c == d.replace(SPACE, " ") for a, b, c, d in zip(ids, peers, again, words)]
         size = np.fromiter(map(len, ids), np.int64, len(ids))
         start = len(self.ids) + np.cumsum(size) - size

@@ -95,8 +95,8 @@ class Words:
     key: np.ndarray
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, fold: bool = False) -> Words:
-    """All words in text order; ``fold`` makes A-Z equal to a-z."""
+def find_words(data: np.ndarray, offsets: np.ndarray, fold: bool = False, keyed: bool = True) -> Words:
+    """All words in text order; ``fold`` makes A-Z equal to a-z. Without ``keyed`` there are no fingerprints."""
     inside = IN_WORD[data]
     before = np.concatenate([[False], inside[:-1]]) if len(data) else inside
     before[offsets[:-1][offsets[:-1] < len(data)]] = False
@@ -105,7 +105,8 @@ def find_words(data: np.ndarray, offsets: np.ndarray, fold: bool = False) -> Wor
     after[offsets[1:][offsets[1:] > 0] - 1] = False
     end = np.flatnonzero(inside & ~after) + 1
     text = np.searchsorted(offsets, start, "right") - 1
-    return Words(text, start, end, segment_keys(data, start, _FOLDED if fold else _WORDS))
+    key = segment_keys(data, start, _FOLDED if fold else _WORDS) if keyed else np.empty(0, np.uint64)
+    return Words(text, start, end, key)
 
 
 def find_lines(data: np.ndarray, offsets: np.ndarray) -> Words:
