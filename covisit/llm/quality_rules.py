@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covisit.llm import words as w
+from covisit.llm.rows import packed, unpacked
 from covisit.sources import fs
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -78,19 +79,21 @@ def text_counts(texts: pa.Array) -> dict[str, np.ndarray]:
 
 
 def _with_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in w.slices(batches):
-        counts = text_counts(part["text"])
+    for part in w.slices(batches, None):
+        counts = text_counts(part["text" if "text" in part.schema.names else "unread"])
+        kept = [c for c in part.schema.names if c != "unread"]
         yield pa.RecordBatch.from_arrays(
-            [part["row"], part["grp"], *(pa.array(counts[c].astype(np.int64)) for c in COUNTS)],
-            ["row", "grp", *COUNTS])
+            [*(part[c] for c in kept), *(pa.array(counts[c].astype(np.int64)) for c in COUNTS)],
+            [*kept, *COUNTS])
 
 
 def text_statistics(docs: DataFrame, *carried: str) -> DataFrame:
-    """A struct ``row`` of the ``carried`` columns (default: all), the statistics of
+    """A struct ``row`` of the ``carried`` columns (default: all, with ``text`` beside it), the statistics of
     each whole text, ``base_failed``, and what the outlier test needs: ``grp`` and ``x``."""
-    rows = docs.select(F.struct(*(carried or docs.columns)).alias("row"), "text",
-                       F.to_json(F.struct("lang", "source")).alias("grp"))
-    fields = f"row {rows.schema['row'].dataType.simpleString()}, grp string"
+    name = "unread" if carried else "text"  # an unread text does not come back from Python
+    rows = docs.select(packed(carried or docs.columns), F.to_json(F.struct("lang", "source")).alias("grp"),
+                       F.col("text").alias(name))
+    fields = f"row {rows.schema['row'].dataType.simpleString()}, grp string" + ("" if carried else ", text string")
     counted = rows.mapInArrow(_with_counts, ", ".join([fields, *(f"{c} long" for c in COUNTS)]))
     return counted.withColumn("base_failed", (F.col("n_words") < 50) | (
         100 * F.col("n_repeat_words") > 50 * F.col("n_words"))).withColumn("x", vector())
@@ -199,4 +202,4 @@ def keep_good(docs: DataFrame, limit: float = 45.0, min_group: int = 100) -> Dat
     read, which costs less than a join that shuffles every text.
     """
     fits = group_fits(text_statistics(docs, "doc_id"), min_group)
-    return with_verdict(text_statistics(docs), fits, limit).where("kept").select("row.*")
+    return with_verdict(text_statistics(docs), fits, limit).where("kept").select(*unpacked(docs.columns))

@@ -45,11 +45,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
+def slices(batches: Iterator[pa.RecordBatch], column: str | None = "text",
            size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows with about ``size`` bytes of text each."""
+    """Cut batches into runs of whole rows with about ``size`` bytes of text each.
+
+    Without ``column`` the last one counts.
+    """
     for batch in batches:
-        lengths = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+        lengths = pc.fill_null(pc.binary_length(batch[column or batch.num_columns - 1]), 0).to_numpy(zero_copy_only=False)
         ends, at = np.cumsum(lengths, dtype=np.int64), 0
         while at < batch.num_rows:
             done = ends[at - 1] if at else 0
