@@ -18,8 +18,6 @@ from covisit.operators.similarity import direct_neighbors, first_products
 from covisit.sources.fs import materialize
 
 DEFAULT_TOP = 3
-# Largest product-sized table (rows) that is broadcast without a shuffle join.
-DEFAULT_MAX_BROADCAST_ROWS = 5_000_000
 
 
 def rank_order() -> tuple[Column, Column]:
@@ -27,16 +25,6 @@ def rank_order() -> tuple[Column, Column]:
     return F.col("value").desc(), F.col("item").asc()
 
 
-def broadcast_if_within(df: DataFrame, measured: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when ``measured`` has at most ``max_rows`` rows.
-
-    ``measured`` is a stored table whose row count bounds ``df``'s (for a
-    Parquet table the count comes from file footers). Above the bound the
-    join is left to a shuffle, where adaptive execution can still split skew.
-    """
-    return F.broadcast(df) if measured.count() <= max_rows else df
-
-
 def _check_k(k: int) -> None:
     if k < 0:
         raise ValueError("k must be >= 0")
@@ -135,16 +123,14 @@ def fallback_array_from(fb: DataFrame) -> Column:
         F.array().cast("array<struct<rank:bigint,item:string,value:double>>"))).scalar())
 
 
-def _with_neighbor_lists(neighbors: DataFrame, requests: DataFrame, k: int, product_col: str,
-                         max_broadcast_rows: int) -> DataFrame:
+def _with_neighbor_lists(neighbors: DataFrame, requests: DataFrame, k: int, product_col: str) -> DataFrame:
     """``requests`` left-joined to ``recs``, each requested product's ranked top ``k``.
 
     Neighbours are first cut to the requested products by a semi join, which
     adaptive execution broadcasts when the set of requested products is
     small. The per-product lists (one row per requested product) are written
-    once to shared storage and broadcast to the requests when their row count
-    is within ``max_broadcast_rows``, so a large request table is not
-    shuffled; ``recs`` is null for a product without neighbours.
+    once to shared storage, so that Spark knows their size when it
+    chooses the join with the requests; ``recs`` is null for a product without neighbours.
     """
     wanted = requests.select(F.col(product_col).alias("product")).distinct()
     cut = neighbors.join(wanted, "product", "left_semi")
@@ -152,14 +138,12 @@ def _with_neighbor_lists(neighbors: DataFrame, requests: DataFrame, k: int, prod
         rank_neighbors(cut, k).groupBy("product")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "item", "value"))).alias("recs")),
         "recommendations")
-    per_product = broadcast_if_within(per_product, per_product, max_broadcast_rows)
     return requests.join(per_product.withColumnRenamed("product", "_x"),
                          F.col(product_col) == F.col("_x"), "left")
 
 
 def recommend(model: DataFrame, requests: DataFrame, k: int = DEFAULT_TOP,
               product_col: str = "product",
-              max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
               fallback: DataFrame | None = None) -> DataFrame:
     """Top ``k`` neighbours per requested product, or the fallback when it has none.
 
@@ -171,15 +155,13 @@ def recommend(model: DataFrame, requests: DataFrame, k: int = DEFAULT_TOP,
     """
     _check_k(k)
     keys = list(requests.columns)
-    joined = _with_neighbor_lists(all_product_neighbors(model), requests, k, product_col,
-                                  max_broadcast_rows)
+    joined = _with_neighbor_lists(all_product_neighbors(model), requests, k, product_col)
     fb = fallback_array_from(fallback) if fallback is not None else fallback_array(model, k)
     return _expand(joined, keys, fb, k)
 
 
 def recommend_from_views(views: DataFrame, requests: DataFrame, k: int = DEFAULT_TOP,
-                         product_col: str = "product",
-                         max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                         product_col: str = "product") -> DataFrame:
     """:func:`recommend` for a few products, straight from distinct views.
 
     The requested products' neighbours and the fallback list are computed
@@ -190,8 +172,7 @@ def recommend_from_views(views: DataFrame, requests: DataFrame, k: int = DEFAULT
     _check_k(k)
     keys = list(requests.columns)
     wanted = requests.select(F.col(product_col).alias("product")).distinct()
-    joined = _with_neighbor_lists(direct_neighbors(views, wanted), requests, k, product_col,
-                                  max_broadcast_rows)
+    joined = _with_neighbor_lists(direct_neighbors(views, wanted), requests, k, product_col)
     return _expand(joined, keys, fallback_array_from(fallback_from_candidates(first_products(views), k)), k)
 
 
@@ -204,8 +185,7 @@ def _expand(joined: DataFrame, keys: list[str], fallback: Column, k: int) -> Dat
 
 
 def recommend_popular_fallback(model: DataFrame, views: DataFrame, requests: DataFrame,
-                               k: int = DEFAULT_TOP, product_col: str = "product",
-                               max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                               k: int = DEFAULT_TOP, product_col: str = "product") -> DataFrame:
     """Like :func:`recommend`, but a product without neighbours gets popular products.
 
     The fallback is the ``k`` products with most distinct customers (ties to
@@ -215,8 +195,7 @@ def recommend_popular_fallback(model: DataFrame, views: DataFrame, requests: Dat
     """
     _check_k(k)
     keys = list(requests.columns)
-    joined = _with_neighbor_lists(all_product_neighbors(model), requests, k, product_col,
-                                  max_broadcast_rows)
+    joined = _with_neighbor_lists(all_product_neighbors(model), requests, k, product_col)
     ranked_popular = F.coalesce(
         F.sort_array(F.collect_list(F.struct("rank", F.col("product").alias("item")))),
         F.array().cast("array<struct<rank:bigint,item:string>>"))

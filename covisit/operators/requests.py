@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from covisit.functions.query_string import query_param
 from covisit.functions.render import java_double_text
 from covisit.sources.fs import materialize
-from covisit.operators.recommend import (DEFAULT_MAX_BROADCAST_ROWS, DEFAULT_TOP, broadcast_if_within,
+from covisit.operators.recommend import (DEFAULT_TOP,
                                         cold_start_fallback, top_k_table)
 
 INVALID_METHOD = "Error: Invalid request method"
@@ -58,18 +58,14 @@ def rendered_recommendations(serving: DataFrame) -> DataFrame:
                  .alias("text")))
 
 
-def answer_with_serving(log: DataFrame, serving: DataFrame, fallback_text,
-                        max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def answer_with_serving(log: DataFrame, serving: DataFrame, fallback_text) -> DataFrame:
     """``request_id, code, response`` for every row of ``log``.
 
     ``serving`` is a top-k table (normally read from the model store) and
     ``fallback_text`` a column holding the rendered fallback list. The rendered
-    table has one row per product; when the serving table is within
-    ``max_broadcast_rows`` rows it is broadcast, so the request log is never
-    shuffled, and beyond that the join shuffles both sides.
+    table has one row per product; Spark chooses the join by its measured size.
     """
-    texts = broadcast_if_within(rendered_recommendations(serving).withColumnRenamed("product", "_x"),
-                                serving, max_broadcast_rows)
+    texts = rendered_recommendations(serving).withColumnRenamed("product", "_x")
     parsed = log.select("request_id", "method",
                         query_param(F.col("query"), "customer").alias("customer"),
                         query_param(F.col("query"), "product").alias("product"))

@@ -43,6 +43,25 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def write_lines(spark: SparkSession, path: str, lines: list[str]) -> None:
+    """Write a small metadata file, replacing one that exists."""
+    p, fs = _path(spark, path)
+    out = fs.create(p, True)
+    out.write("\n".join(lines).encode())
+    out.close()
+
+
+def read_lines(spark: SparkSession, path: str) -> list[str]:
+    """The lines of a small metadata file; none when it does not exist."""
+    p, fs = _path(spark, path)
+    if not fs.exists(p):
+        return []
+    stream = fs.open(p)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return text.split("\n") if text else []
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the same run (staging output)."""
     p, fs = _path(spark, path)

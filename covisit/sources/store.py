@@ -32,6 +32,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,25 +122,45 @@ class InteractionStore:
     def put(self, df: DataFrame, load: str) -> None:
         """Write ``df`` as load ``load`` of the current generation, replacing that load.
 
-        Creates the store (generation 0) when it does not exist yet.
+        Creates the store (generation 0) when it does not exist yet. A load that a
+        consolidation has merged is left out: its rows are stored already, and a
+        stream that replays the batch must not add them again.
         """
         if "/" in load or "=" in load:
             raise ValueError(f"bad load id {load!r}")
         current = self._current()
         if current is None:
             self.replace(df, load)
-        else:
+        elif load not in fs.read_lines(self.spark, f"{current}/_merged"):
             self._write(df, current, load, "overwrite")
 
-    def replace(self, df: DataFrame, load: str = "base") -> None:
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], load: str) -> None:
+        """Replace the loads stored now by ``change`` of their rows, as one load.
+
+        Their ids are recorded, so that :meth:`put` ignores a replay of one.
+        """
+        current, loads = self._current(), self.loads()
+        rows = self.read_all().where(F.col("load").isin(loads)).select("customer", "product")
+        self.replace(change(rows), load, loads + fs.read_lines(self.spark, f"{current}/_merged"), loads)
+
+    def replace(self, df: DataFrame, load: str = "base", merged: list[str] | None = None,
+                before: list[str] | None = None) -> None:
         """Replace the whole store with ``df`` as a new generation.
 
         The generation becomes visible only when its marker is written, after
-        the data has committed.
+        the data has committed. Loads that were appended meanwhile (that are not
+        in ``before``, by default the loads at the start) are carried over.
         """
+        current = self._current()
+        if before is None:
+            before = self.loads() if current else []
         gens = self._generations(complete=False)
         target = f"{self.root}/gen={(gens[-1] + 1) if gens else 0}"
         self._write(df, target, load, "errorifexists")
+        if current:
+            for late in sorted(set(self.loads()) - set(before)):
+                self._write(self.read_load(late), target, late, "overwrite")
+        fs.write_lines(self.spark, f"{target}/_merged", merged or [])
         fs.touch(self.spark, f"{target}/_COMPLETE")
 
 
@@ -179,11 +200,16 @@ class ModelStore:
         """The newest complete cold-start list: ``rank, item, value``."""
         return self.spark.read.schema(FALLBACK_SCHEMA).parquet(f"{self.current_path()}/fallback")
 
-    def publish(self, model: DataFrame, k: int = 3) -> str:
+    def trained_loads(self) -> list[str]:
+        """The interaction loads that the newest complete model was trained on."""
+        return fs.read_lines(self.spark, f"{self.current_path()}/_loads") if self.exists() else []
+
+    def publish(self, model: DataFrame, k: int = 3, loads: list[str] | None = None) -> str:
         """Write ``model``, its top-``k`` serving table and fallback as the next version.
 
         The serving tables are computed from the written model, so the model's
-        plan runs once. Returns the new version's path.
+        plan runs once. ``loads`` names what the model was trained on. Returns the
+        new version's path.
         """
         from covisit.operators.recommend import cold_start_fallback, top_k_table
 
@@ -195,6 +221,7 @@ class ModelStore:
         written = self.spark.read.schema(MODEL_SCHEMA).parquet(f"{target}/model")
         top_k_table(written, k).write.mode("errorifexists").parquet(f"{target}/serving")
         cold_start_fallback(written, k).write.mode("errorifexists").parquet(f"{target}/fallback")
+        fs.write_lines(self.spark, f"{target}/_loads", loads or [])
         fs.touch(self.spark, f"{target}/_COMPLETE")
         return target
 

@@ -157,3 +157,33 @@ def test_csv_single_file_of_a_directory(spark, tmp_path):
     (d / "b.csv").write_text("customer,product\nC2,\n")
     assert bag(spark_rows(read_history_csv(spark, str(d / "a.csv")))) == [("C1", "P1"), ("C1", "P1")]
     assert bag(spark_rows(read_history_csv(spark, str(d)))) == bag([("C1", "P1"), ("C1", "P1"), ("C2", None)])
+
+
+def test_a_merged_load_is_not_added_again_and_a_late_one_survives(spark):
+    store, _, _ = stores(spark)
+    store.put(interactions(spark, [("C1", "P1")]), "stream-0")
+
+    def merge(rows):
+        store.put(interactions(spark, [("C2", "P2")]), "stream-1")  # arrives while the store is rewritten
+        return rows
+
+    store.rewrite(merge, "merged")
+    store.put(interactions(spark, [("C1", "P1")]), "stream-0")
+    assert bag(spark_rows(store.read())) == [("C1", "P1"), ("C2", "P2")]
+
+
+def test_csv_columns_are_taken_by_name(spark, tmp_path):
+    for part in "ab":
+        (tmp_path / f"source={part}").mkdir()
+        (tmp_path / f"source={part}" / "x.csv").write_text(f"product,channel,customer\nP{part},web,C1\n")
+    assert bag(spark_rows(read_history_csv(spark, str(tmp_path)))) == [("C1", "Pa"), ("C1", "Pb")]
+    (tmp_path / "source=b" / "y.csv").write_text("customer,channel,product\nC2,web,P2\n")
+    with pytest.raises(Exception):
+        read_history_csv(spark, str(tmp_path)).select("customer").collect()
+
+
+def test_bootstrap_compares_header_names_as_written(spark, tmp_path):
+    store, _, _ = stores(spark)
+    (tmp_path / "x.csv").write_text("Customer,PRODUCT\nC1,P1\n")
+    with pytest.raises(ValueError):
+        lifecycle.bootstrap_history(spark, store, str(tmp_path))
