@@ -2,7 +2,8 @@
 
 ``dense_index`` gives gap-free, zero-based indices without a global window:
 keys are hashed into buckets, ranked within each bucket, and shifted by the
-sizes of the buckets before them. Only the bucket sizes (one row per bucket)
+sizes of the buckets before them. The ranked keys are written once, so ranks and
+sizes come from one pass over the input. Only the bucket sizes (one row per bucket)
 ever meet in one place, and the result is deterministic, so a recomputed
 partition gets the same indices.
 """
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from covisit.operators.similarity import DEFAULT_BLOCK_SIZE, item_similarity
+from covisit.sources.fs import materialize
 
 
 def _default_buckets(spark: SparkSession) -> int:
@@ -25,9 +27,9 @@ def dense_index(keys: DataFrame, key: str, idx: str = "idx",
     nb = buckets or _default_buckets(keys.sparkSession)
     distinct = (keys.select(key).where(F.col(key).isNotNull()).distinct()
                 .withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(nb)).cast("int")))
-    local = distinct.withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("_bucket").orderBy(key)).cast("long") - 1)
-    sizes = distinct.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    local = materialize(distinct.withColumn(
+        "_pos", F.row_number().over(Window.partitionBy("_bucket").orderBy(key)).cast("long") - 1), "keys")
+    sizes = local.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     # At most ``nb`` rows: a single-partition running sum is bounded by design.
     offsets = sizes.select(
         "_bucket",

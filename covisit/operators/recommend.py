@@ -246,12 +246,16 @@ def personalised_recommend(model: DataFrame, views: DataFrame, requests: DataFra
     limit, which Spark limits per partition before the shuffle; only the
     products requested by customers with larger baskets are ranked in full.
     The viewed products are then removed by an anti join on (customer, item).
+
+    The requests are written once, and all work is done per distinct customer
+    and product; a customer who asks again costs only the last join.
     """
     _check_k(k)
+    requests = materialize(requests.select("request_id", "customer", "product"), "requests")
     basket = views.groupBy("customer").agg(F.count(F.lit(1)).alias("b"))
-    need = (requests.join(basket, "customer", "left")
-            .withColumn("need", F.lit(k) + F.coalesce(F.col("b"), F.lit(0)))
-            .select("request_id", "customer", "product", "need"))
+    need = materialize(
+        requests.select("customer", "product").distinct().join(basket, "customer", "left")
+        .select("customer", "product", (F.lit(k) + F.coalesce(F.col("b"), F.lit(0))).alias("need")), "asked")
     neighbors = all_product_neighbors(model)
 
     def candidates(reqs: DataFrame, limit: int | None) -> DataFrame:
@@ -262,13 +266,15 @@ def personalised_recommend(model: DataFrame, views: DataFrame, requests: DataFra
             F.lit(0).cast("long"), ((F.col("need") - 1) / rank_block).cast("long"))))
         return (blocks.join(ranked, ["product", "rblk"])
                 .where(F.col("rank") <= F.col("need"))
-                .select("request_id", "customer", "item", "value"))
+                .select("customer", "product", "item", "value"))
 
     light = candidates(need.where(F.col("need") <= F.lit(fast_ranks)), fast_ranks)
     heavy = candidates(need.where(F.col("need") > F.lit(fast_ranks)), None)
     seen = views.select("customer", F.col("product").alias("item"))
     unseen = light.unionByName(heavy).join(seen, ["customer", "item"], "left_anti")
-    w = Window.partitionBy("request_id").orderBy(*rank_order())
-    return (unseen.withColumn("rank", F.row_number().over(w).cast("long"))
+    w = Window.partitionBy("customer", "product").orderBy(*rank_order())
+    best = (unseen.withColumn("rank", F.row_number().over(w).cast("long"))
             .where(F.col("rank") <= F.lit(k))
+            .select(F.col("customer").alias("_c"), F.col("product").alias("_x"), "rank", "item", "value"))
+    return (requests.join(best, F.col("customer").eqNullSafe(F.col("_c")) & (F.col("product") == F.col("_x")))
             .select("request_id", "rank", "item", "value"))

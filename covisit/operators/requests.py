@@ -58,14 +58,14 @@ def rendered_recommendations(serving: DataFrame) -> DataFrame:
                  .alias("text")))
 
 
-def answer_with_serving(log: DataFrame, serving: DataFrame, fallback_text) -> DataFrame:
+def answer_with_texts(log: DataFrame, texts: DataFrame, fallback_text) -> DataFrame:
     """``request_id, code, response`` for every row of ``log``.
 
-    ``serving`` is a top-k table (normally read from the model store) and
-    ``fallback_text`` a column holding the rendered fallback list. The rendered
-    table has one row per product; Spark chooses the join by its measured size.
+    ``texts`` is ``product, text`` with one row per product (normally read from
+    the model store) and ``fallback_text`` a column holding the rendered fallback
+    list. Spark chooses the join by the size of ``texts``.
     """
-    texts = rendered_recommendations(serving).withColumnRenamed("product", "_x")
+    texts = texts.withColumnRenamed("product", "_x")
     parsed = log.select("request_id", "method",
                         query_param(F.col("query"), "customer").alias("customer"),
                         query_param(F.col("query"), "product").alias("product"))
@@ -128,11 +128,11 @@ def answer_requests(log: DataFrame, model: DataFrame, k: int = DEFAULT_TOP,
                     fallback: DataFrame | None = None) -> DataFrame:
     """Answer a request log ``request_id, method, query`` against ``model``.
 
-    The serving table is written once to shared storage, so its size can be
-    checked before it is broadcast and the model's plan runs once for it. The
+    The rendered serving table is written once to shared storage, so that Spark
+    knows its size when it chooses the join with the requests. The
     fallback list is ``fallback`` when given (a ``rank, item, value`` table,
     such as a model version's stored list), else the model's own.
     """
-    serving = materialize(top_k_table(model, k), "serving")
+    texts = materialize(rendered_recommendations(top_k_table(model, k)), "texts")
     text = fallback_text_from(fallback) if fallback is not None else fallback_text(model, k)
-    return answer_with_serving(log, serving, text)
+    return answer_with_texts(log, texts, text)

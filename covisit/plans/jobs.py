@@ -37,6 +37,11 @@ def views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_interactions(history(spark, tables_dir))
 
 
+def stored_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct views written once to shared storage, for jobs with several steps."""
+    return fs.materialize(views(spark, tables_dir), "views")
+
+
 def model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exact similarity model of the history."""
     return sim.item_similarity(views(spark, tables_dir))
@@ -52,7 +57,6 @@ def stored_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fs.materialize(model(spark, tables_dir), "model")
 
 
-
 def distinct_interactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per distinct (customer, product) of the history with both keys."""
     return views(spark, tables_dir)
@@ -70,14 +74,14 @@ def product_dictionary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_interactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The distinct views as integer-coded cells of the customer-by-product matrix."""
-    v = views(spark, tables_dir)
+    v = stored_views(spark, tables_dir)
     return indexing.encode_interactions(v, indexing.dense_index(v, "customer"),
                                         indexing.dense_index(v, "product"))
 
 
 def decode_similarity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model computed on integer codes and mapped back to product names."""
-    v = views(spark, tables_dir)
+    v = stored_views(spark, tables_dir)
     products = indexing.dense_index(v, "product")
     cells = indexing.encode_interactions(v, indexing.dense_index(v, "customer"), products)
     return indexing.decode_similarity(cells, products)
@@ -197,9 +201,9 @@ def popular_products_job(spark: SparkSession, tables_dir: str, k: int = 10) -> D
 
 def personalised_recommend_job(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Top ``k`` neighbours per valid request that its customer never viewed."""
-    v = views(spark, tables_dir)
+    v = stored_views(spark, tables_dir)
     valid = valid_requests(read_table(spark, tables_dir, "request_log"))
-    return rec.personalised_recommend(sim.item_similarity(v), v, valid, k)
+    return rec.personalised_recommend(fs.materialize(sim.item_similarity(v), "model"), v, valid, k)
 
 
 def parse_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:

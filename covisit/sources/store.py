@@ -16,13 +16,17 @@ batch idempotent.
 
 Model store layout::
 
-    <root>/version=<n>/model/        p1, p2, value
+    <root>/version=<n>/model/        p1, p2, value, and co, n1, n2 where the counts are kept
+    <root>/version=<n>/products/     product, n (only with the counts)
     <root>/version=<n>/serving/      product, rank, item, value (top-k table)
+    <root>/version=<n>/texts/        product, text (the top-k list as a response shows it)
     <root>/version=<n>/fallback/     rank, item, value (cold-start list)
     <root>/version=<n>/_COMPLETE
 
-A version is served only once its marker exists, after both tables are
-written, so a failed refresh leaves the last good version current.
+A version is served only once its marker exists, after all its tables are
+written, so a failed refresh leaves the last good version current. Who reads
+several tables takes :meth:`ModelStore.current_path` once and passes it to each
+read, so that a version published meanwhile is not mixed in.
 
 Other formats (a database over JDBC, a document store connector) go through
 :func:`read_collection` and :func:`overwrite_collection`.
@@ -42,6 +46,9 @@ from covisit.sources import fs
 HISTORY_LOAD = "history"
 STORE_SCHEMA = "customer STRING, product STRING, load STRING"
 MODEL_SCHEMA = "p1 STRING, p2 STRING, value DOUBLE"
+COUNTED_SCHEMA = "p1 STRING, p2 STRING, co BIGINT, n1 BIGINT, n2 BIGINT, value DOUBLE"
+PRODUCTS_SCHEMA = "product STRING, n BIGINT"
+TEXTS_SCHEMA = "product STRING, text STRING"
 SERVING_SCHEMA = "product STRING, rank BIGINT, item STRING, value DOUBLE"
 FALLBACK_SCHEMA = "rank BIGINT, item STRING, value DOUBLE"
 _GEN = re.compile(r"^gen=(\d+)$")
@@ -188,38 +195,64 @@ class ModelStore:
             raise FileNotFoundError(f"no complete model at {self.root}")
         return f"{self.root}/version={vs[-1]}"
 
-    def read_model(self) -> DataFrame:
-        """The newest complete model: ``p1, p2, value``."""
-        return self.spark.read.schema(MODEL_SCHEMA).parquet(f"{self.current_path()}/model")
+    def _read(self, name: str, schema: str, version: str | None) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{version or self.current_path()}/{name}")
 
-    def read_serving(self) -> DataFrame:
-        """The newest complete serving table: ``product, rank, item, value``."""
-        return self.spark.read.schema(SERVING_SCHEMA).parquet(f"{self.current_path()}/serving")
+    def read_model(self, version: str | None = None) -> DataFrame:
+        """The model ``p1, p2, value`` of a version's path, by default the newest complete one."""
+        return self._read("model", MODEL_SCHEMA, version)
 
-    def read_fallback(self) -> DataFrame:
-        """The newest complete cold-start list: ``rank, item, value``."""
-        return self.spark.read.schema(FALLBACK_SCHEMA).parquet(f"{self.current_path()}/fallback")
+    def read_serving(self, version: str | None = None) -> DataFrame:
+        """The serving table: ``product, rank, item, value``."""
+        return self._read("serving", SERVING_SCHEMA, version)
+
+    def read_texts(self, version: str | None = None) -> DataFrame:
+        """The rendered serving table: ``product, text``."""
+        return self._read("texts", TEXTS_SCHEMA, version)
+
+    def read_fallback(self, version: str | None = None) -> DataFrame:
+        """The cold-start list: ``rank, item, value``."""
+        return self._read("fallback", FALLBACK_SCHEMA, version)
+
+    def has_counts(self) -> bool:
+        """Whether the newest complete version keeps its counts."""
+        return self.exists() and fs.exists(self.spark, f"{self.current_path()}/products")
+
+    def read_counted_model(self, version: str | None = None) -> DataFrame:
+        """The model with its counts: ``p1, p2, co, n1, n2, value``."""
+        return self._read("model", COUNTED_SCHEMA, version)
+
+    def read_products(self, version: str | None = None) -> DataFrame:
+        """The distinct customers of each product: ``product, n``."""
+        return self._read("products", PRODUCTS_SCHEMA, version)
 
     def trained_loads(self) -> list[str]:
         """The interaction loads that the newest complete model was trained on."""
         return fs.read_lines(self.spark, f"{self.current_path()}/_loads") if self.exists() else []
 
-    def publish(self, model: DataFrame, k: int = 3, loads: list[str] | None = None) -> str:
+    def publish(self, model: DataFrame, k: int = 3, loads: list[str] | None = None,
+                products: DataFrame | None = None) -> str:
         """Write ``model``, its top-``k`` serving table and fallback as the next version.
 
         The serving tables are computed from the written model, so the model's
-        plan runs once. ``loads`` names what the model was trained on. Returns the
-        new version's path.
+        plan runs once. ``loads`` names what the model was trained on. With
+        ``products`` (``product, n``), ``model`` has its counts too and both are
+        kept for later updates. Returns the new version's path.
         """
         from covisit.operators.recommend import cold_start_fallback, top_k_table
+        from covisit.operators.requests import rendered_recommendations
 
         existing = [int(m.group(1)) for m in
                     (_VERSION.match(n) for n in fs.list_dirs(self.spark, self.root)) if m]
         nxt = (max(existing) + 1) if existing else 0
         target = f"{self.root}/version={nxt}"
-        model.select("p1", "p2", "value").write.mode("errorifexists").parquet(f"{target}/model")
-        written = self.spark.read.schema(MODEL_SCHEMA).parquet(f"{target}/model")
+        kept = ["p1", "p2", "value"] if products is None else ["p1", "p2", "co", "n1", "n2", "value"]
+        model.select(*kept).write.mode("errorifexists").parquet(f"{target}/model")
+        if products is not None:
+            products.select("product", "n").write.mode("errorifexists").parquet(f"{target}/products")
+        written = self.read_model(target)
         top_k_table(written, k).write.mode("errorifexists").parquet(f"{target}/serving")
+        rendered_recommendations(self.read_serving(target)).write.mode("errorifexists").parquet(f"{target}/texts")
         cold_start_fallback(written, k).write.mode("errorifexists").parquet(f"{target}/fallback")
         fs.write_lines(self.spark, f"{target}/_loads", loads or [])
         fs.touch(self.spark, f"{target}/_COMPLETE")
