@@ -189,7 +189,7 @@ def _entries(order: int):
 
     def run(block: pa.Table) -> pa.Table:
         found = []
-        for part in w.slices(block.to_batches(), size=w.SLICE_BYTES // 2):
+        for part in w.slices(block.to_batches(), size=w.SLICE_BYTES * 2):
             keys, text, packed, starts, mask = _read(part, order)
             learn = ~part["held_out"].to_numpy(zero_copy_only=False)
             of_byte = np.repeat(learn, np.diff(np.append(starts, len(packed))))
@@ -214,7 +214,7 @@ def _scores(order: int):
         values, is_word = entries["value"].to_numpy(), keys >= _IS_WORD
         counts, logs = Lookup(keys[is_word], values[is_word]), Lookup(keys[~is_word], values[~is_word])
         out = []
-        for part in w.slices(block.to_batches(), size=w.SLICE_BYTES // 2):
+        for part in w.slices(block.to_batches(), size=w.SLICE_BYTES * 2):
             word_keys, text, packed, starts, mask = _read(part, order)
             c = counts[word_keys]
             bits = np.where(mask, logs[packed], 0)

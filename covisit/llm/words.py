@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _SPACES = [0x20, *range(0x09, 0x0E)]
 _UPPER = np.arange(ord("A"), ord("Z") + 1)
 
