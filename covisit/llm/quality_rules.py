@@ -23,7 +23,6 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -129,18 +128,20 @@ def _estimate(moments: DataFrame, p: int) -> DataFrame:
     upper = np.triu_indices(p)
 
     def solve(batches):
-        for pdf in batches:
+        for batch in batches:
             centres, matrices = [], []
-            for n, sums, products in zip(pdf["n"], pdf["sums"], pdf["products"]):
+            for n, sums, products in zip(*(batch[c].to_pylist() for c in ("n", "sums", "products"))):
                 centre = np.asarray(sums) / n
                 second = np.zeros((p, p))
                 second[upper] = np.asarray(products) / n
                 covariance = second + np.triu(second, 1).T - np.outer(centre, centre)
                 centres.append(centre)
                 matrices.append(np.linalg.inv(np.linalg.cholesky(covariance + floors)).ravel())
-            yield pd.DataFrame({"grp": pdf["grp"], "centre": centres, "whiten": matrices})
+            lists = pa.list_(pa.float64())
+            yield pa.RecordBatch.from_arrays(
+                [batch["grp"], pa.array(centres, lists), pa.array(matrices, lists)], ["grp", "centre", "whiten"])
 
-    return moments.mapInPandas(solve, "grp string, centre array<double>, whiten array<double>")
+    return moments.mapInArrow(solve, "grp string, centre array<double>, whiten array<double>")
 
 
 def _moments(rows: DataFrame, p: int) -> DataFrame:
