@@ -155,7 +155,9 @@ def covariance_fit(rows: DataFrame, steps: int = 4, share: float = 0.75) -> Data
     """``grp``, ``centre`` and ``whiten``: the robust estimate of each group.
 
     ``rows`` has a string ``grp`` (not null) and an equally long array ``x``.
-    ``share`` of each group's rows supports its estimate.
+    ``share`` of each group's rows supports its estimate. What is joined to the
+    rows is written first, a row per group, so the planner knows its size and
+    need not shuffle the rows by group.
     """
     p = len(FLOORS)
     ends = [F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(p)]
@@ -163,9 +165,11 @@ def covariance_fit(rows: DataFrame, steps: int = 4, share: float = 0.75) -> Data
     fit = rows.groupBy("grp").agg(*ends).select(
         "grp", F.array(*(F.col(f"q{i}")[1] for i in range(p))).alias("centre"),
         F.array(*(1 / spread[i] if i == j else F.lit(0.0) for i in range(p) for j in range(p))).alias("whiten"))
+    fit = fs.materialize(fit, "covariance")
     for _ in range(steps):
         near = rows.join(fit, "grp").select("grp", "x", distance(p).alias("d2"))
-        limits = near.groupBy("grp").agg(F.percentile_approx("d2", share, 1000).alias("cut"))
+        limits = fs.materialize(
+            near.groupBy("grp").agg(F.percentile_approx("d2", share, 1000).alias("cut")), "limits")
         inner = near.join(limits, "grp").where("d2 <= cut")
         fit = fs.materialize(_estimate(_moments(inner, p), p), "covariance")
     return fit
@@ -174,10 +178,10 @@ def covariance_fit(rows: DataFrame, steps: int = 4, share: float = 0.75) -> Data
 def group_fits(stats: DataFrame, min_group: int) -> DataFrame:
     """The estimate that judges each ``grp`` of ``stats``; small groups share one."""
     passed = fs.materialize(stats.where(~F.col("base_failed")).select("grp", "x"), "vectors")
-    judge = passed.groupBy("grp").count().select(
-        "grp", F.when(F.col("count") >= min_group, F.col("grp")).otherwise("small").alias("judge"))
+    judge = fs.materialize(passed.groupBy("grp").count().select(
+        "grp", F.when(F.col("count") >= min_group, F.col("grp")).otherwise("small").alias("judge")), "judges")
     fit = covariance_fit(passed.join(judge, "grp").select(F.col("judge").alias("grp"), "x"))
-    return judge.join(fit.withColumnRenamed("grp", "judge"), "judge").drop("judge")
+    return fs.materialize(judge.join(fit.withColumnRenamed("grp", "judge"), "judge").drop("judge"), "fits")
 
 
 def with_verdict(stats: DataFrame, fits: DataFrame, limit: float) -> DataFrame:
