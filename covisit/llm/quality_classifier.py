@@ -142,9 +142,12 @@ def fit(labelled: DataFrame, sample: int = 8000) -> tuple[np.ndarray, Network |
             found, text = _read(part)
             ends = np.searchsorted(text, np.arange(part.num_rows + 1)).astype(np.int32) * 2
             lists = pa.ListArray.from_arrays(ends, pa.array(found.ravel().astype(np.int16)))
-            yield pa.RecordBatch.from_arrays([part["label"].cast(pa.int32()), lists], ["label", "terms"])
+            yield pa.RecordBatch.from_arrays([part["place"], part["label"].cast(pa.int32()), lists],
+                                             ["place", "label", "terms"])
 
-    rows = labelled.select("label", "text").mapInArrow(prepare, "label int, terms array<short>").toArrow()
+    rows = labelled.select(F.xxhash64("doc_id", "text").alias("place"), "label", "text").mapInArrow(
+        prepare, "place long, label int, terms array<short>").toArrow()
+    rows = rows.sort_by([("place", "ascending"), ("label", "ascending")])  # so that reruns agree
     y = rows["label"].to_numpy().astype(float)
     lists = rows["terms"].combine_chunks()
     found = lists.flatten().to_numpy().astype(np.int64).reshape(-1, 2)
