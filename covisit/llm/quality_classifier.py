@@ -17,7 +17,7 @@ every text is scored as a whole.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -50,8 +50,8 @@ def terms(data: np.ndarray, words: w.Words) -> np.ndarray:
     return (w.mix(both) % np.uint64(BUCKETS)).astype(np.int64)
 
 
-def context_vectors(found: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """Word vectors by random indexing over words in text order."""
+def context_vectors(parts: Iterable[tuple[np.ndarray, np.ndarray, int]]) -> np.ndarray:
+    """Word vectors by random indexing over runs of whole texts, as :func:`_runs` gives them."""
     rng = np.random.default_rng(9)
     place = rng.integers(0, SIZE, (BUCKETS, NONZERO))
     sign = rng.choice([-1.0, 1.0], (BUCKETS, NONZERO))
@@ -61,12 +61,13 @@ def context_vectors(found: np.ndarray, text: np.ndarray) -> np.ndarray:
         for i in range(NONZERO):
             total[:] += np.bincount(term * SIZE + place[near, i], sign[near, i], len(total))
 
-    together = text[1:] == text[:-1]
-    for a in range(2):
-        add(found[:, a], found[:, 1 - a])
-        for b in range(2):
-            add(found[1:, a][together], found[:-1, b][together])
-            add(found[:-1, a][together], found[1:, b][together])
+    for found, text, _ in parts:
+        together = text[1:] == text[:-1]
+        for a in range(2):
+            add(found[:, a], found[:, 1 - a])
+            for b in range(2):
+                add(found[1:, a][together], found[:-1, b][together])
+                add(found[:-1, a][together], found[1:, b][together])
     vectors = total.reshape(BUCKETS, SIZE)
     length = np.linalg.norm(vectors, axis=1, keepdims=True)
     return (vectors / np.where(length > 0, length, 1)).astype(np.float32)
@@ -125,6 +126,18 @@ class Network:
         return 1 / (1 + np.exp(-self.logits(x) / self.temperature))
 
 
+def _runs(lists: pa.ListArray, size: int = 200_000) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Terms, their texts' numbers and the number of texts, for runs of texts with about ``size`` words."""
+    ends, at = lists.offsets.to_numpy()[1:], 0
+    while at < len(lists):
+        done = ends[at - 1] if at else 0
+        to = max(at + 1, int(np.searchsorted(ends, done + 2 * size, "right")))
+        run = lists.slice(at, to - at)
+        words = run.value_lengths().to_numpy() // 2
+        yield run.flatten().to_numpy().astype(np.int64).reshape(-1, 2), np.repeat(np.arange(to - at), words), to - at
+        at = to
+
+
 def _read(part: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = w.flat(part["text"])
     found = w.find_words(data, offsets)
@@ -150,12 +163,11 @@ def fit(labelled: DataFrame, sample: int = 8000) -> tuple[np.ndarray, Network |
     rows = rows.sort_by([("place", "ascending"), ("label", "ascending")])  # so that reruns agree
     y = rows["label"].to_numpy().astype(float)
     lists = rows["terms"].combine_chunks()
-    found = lists.flatten().to_numpy().astype(np.int64).reshape(-1, 2)
-    text = np.repeat(np.arange(len(y)), np.diff(lists.offsets.to_numpy()) // 2)
-    vectors = context_vectors(found, text)
+    vectors = context_vectors(_runs(lists))
     if len(set(y)) < 2:
         return vectors, float(y[0]) if len(y) else 0.5
-    x, check = pooled(found, text, len(y), vectors), np.arange(len(y)) % 5 == 0
+    x = np.concatenate([pooled(*run, vectors) for run in _runs(lists)])
+    check = np.arange(len(y)) % 5 == 0
     network = Network(x[~check], y[~check])
     network.calibrate(x[check], y[check])
     return vectors, network
