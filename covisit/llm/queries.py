@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covisit.llm import (chat_views, html_text, mixing, order_minhash, ppm, quality_classifier, quality_rules,
-                         secret_scan, sentencepiece_codec, sorted_projections)
+from covisit.llm import (chat_views, html_text, impact_index, mixing, order_minhash, phrases, ppm,
+                         quality_classifier, quality_rules, secret_scan, sentencepiece_codec, sorted_projections)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -71,3 +71,14 @@ def link_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near copies that each document belongs to."""
     return order_minhash.near_duplicate_classes(table(spark, tables_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches among all embeddings for every fiftieth one."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return impact_index.top_k(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def find_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The collocations of each language of the documents."""
+    return phrases.collocations(table(spark, tables_dir, "documents"))
