@@ -28,7 +28,7 @@ from covisit.llm.words import ALL_BYTES, flat, mix, segment_keys, slices
 from covisit.sources import fs
 
 LONGEST = 5
-SHARDS, SHARD_BYTES = 16, 1 << 25
+SHARDS, SHARD_BYTES = 16, 1 << 24
 _BREAKS = [*b".,;:!?", *range(0x0A, 0x0E)]
 _APART = [0x20, 0x09, *_BREAKS]
 _UPPER = np.arange(ord("A"), ord("Z") + 1)
@@ -45,11 +45,14 @@ _VALUES = _VALUES.ravel()
 
 
 class PieceWords:
-    """The words of many texts in order: fingerprints, byte ranges, and which ones go on with a piece."""
+    """The words of many texts in order: fingerprints, and which ones go on with a piece.
 
-    def __init__(self, texts: pa.ChunkedArray):
-        self.bodies, parts, done = [], [], 0
-        for part in slices(pa.table({"text": texts}).to_batches(), size=1 << 20):
+    With ``spelled`` the words' byte ranges and lower-cased bytes are kept too.
+    """
+
+    def __init__(self, texts: pa.ChunkedArray, spelled: bool = False):
+        keys, ranges, going, bodies, done = [], [], [], [], 0
+        for part in slices(pa.table({"text": texts}).to_batches()):
             data, offsets = flat(part["text"])
             kind = _KIND[data]
             inside = kind == 0
@@ -59,17 +62,20 @@ class PieceWords:
             end = np.flatnonzero(inside & (edge[1:] | ~np.concatenate([inside[1:], [False]]))) + 1
             breaks = np.cumsum((np.concatenate([[0], kind]) == 2) | edge)  # pieces begun up to each place
             goes_on = np.diff(breaks[start], prepend=-1) == 0
-            parts.append((segment_keys(data, start, _VALUES), start + done, (end - start).astype(np.int32), goes_on))
-            self.bodies.append(_FOLD[data])
-            done += len(data)
-        self.key, self.start, self.length, self.goes_on = (
-            np.concatenate(x) for x in zip(*parts)) if parts else (np.empty(0, t) for t in ("u8", "i8", "i4", "?"))
-        self.body = np.concatenate(self.bodies) if parts else np.empty(0, np.uint8)
-        del self.bodies
+            keys.append(segment_keys(data, start, _VALUES))
+            going.append(goes_on)
+            if spelled:
+                ranges.append((np.stack([start, end], axis=1) + done).astype(np.uint32))
+                bodies.append(_FOLD[data].tobytes())
+                done += len(data)
+        self.key = np.concatenate(keys) if keys else np.empty(0, np.uint64)
+        self.goes_on = np.concatenate(going) if going else np.empty(0, bool)
+        del keys, going
+        self.ranges = np.concatenate(ranges) if ranges else np.empty((0, 2), np.uint32)
+        self.body = b"".join(bodies)
 
     def phrase(self, at: int, size: int) -> str:
-        spans = zip(self.start[at:at + size].tolist(), self.length[at:at + size].tolist())
-        return b" ".join(self.body[a:a + n].tobytes() for a, n in spans).decode()
+        return b" ".join(self.body[a:b] for a, b in self.ranges[at:at + size].tolist()).decode()
 
     def longer(self, at: np.ndarray, key: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Phrases of ``size`` words: the given ones, one word shorter, with their next words."""
@@ -99,7 +105,7 @@ def frequent_in(words: PieceWords, least: float) -> Iterator[tuple[int, np.ndarr
 
 
 def _mine(group: pa.Table) -> pa.Table:
-    words = PieceWords(group["text"])
+    words = PieceWords(group["text"], spelled=True)
     least = group["support"][0].as_py() * sum(group["bytes"].to_pylist()) / group["lang_bytes"][0].as_py()
     least *= 1 - 1e-12  # so that rounding cannot lose a phrase
     keys, phrases, sizes = [np.empty(0, np.uint64)], [], []
