@@ -31,18 +31,24 @@ def parse_requests(log: DataFrame, query_col: str = "query") -> DataFrame:
                       query_param(q, "product").alias("product"))
 
 
-def valid_requests(log: DataFrame) -> DataFrame:
-    """``request_id, customer, product`` of requests that pass all checks.
+def valid_requests(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``request_id, customer, product`` and the ``keep`` columns of requests that pass all checks.
 
     Valid means the method is exactly ``GET`` and both parameters are present
     (an empty value counts as present).
     """
-    parsed = log.select("request_id", "method",
+    parsed = log.select("request_id", "method", *keep,
                         query_param(F.col("query"), "customer").alias("customer"),
                         query_param(F.col("query"), "product").alias("product"))
     return (parsed.where((F.col("method") == "GET") & F.col("customer").isNotNull()
                          & F.col("product").isNotNull())
-            .select("request_id", "customer", "product"))
+            .select("request_id", "customer", "product", *keep))
+
+
+def erasure_requests(log: DataFrame) -> DataFrame:
+    """The distinct ``customer`` that a ``POST`` request names; one without a customer names nobody."""
+    return (log.where(F.col("method") == "POST").select(query_param(F.col("query"), "customer").alias("customer"))
+            .where("customer is not null").distinct())
 
 
 def _render(recs):

@@ -14,6 +14,13 @@ streamed micro-batch) is its own partition, written with dynamic partition
 overwrite: writing a load again replaces it, which makes a replayed stream
 batch idempotent.
 
+A generation also keeps small lists beside its data: ``_merged``, the loads that it
+holds under another name, and ``_erased``, the tables of customers whose rows no
+load may bring back (``<root>/erased-<id>/``, with hashes instead of names). Before a new
+generation takes over the last loads, the old one is marked as closed. A load that finds it
+closed after its own write may have come too late to be taken over, and is written
+again once the new generation is there.
+
 Model store layout::
 
     <root>/version=<n>/model/        p1, p2, value, and co, n1, n2 where the counts are kept
@@ -28,6 +35,10 @@ written, so a failed refresh leaves the last good version current. Who reads
 several tables takes :meth:`ModelStore.current_path` once and passes it to each
 read, so that a version published meanwhile is not mixed in.
 
+Both stores keep replaced generations and versions until ``remove_replaced`` is
+called, since a job may still read them. It removes what the same store object has
+written, and returns the paths of older ones, which are left to whoever runs the jobs.
+
 Other formats (a database over JDBC, a document store connector) go through
 :func:`read_collection` and :func:`overwrite_collection`.
 """
@@ -35,6 +46,7 @@ Other formats (a database over JDBC, a document store connector) go through
 from __future__ import annotations
 
 import re
+import time
 import uuid
 from collections.abc import Callable
 
@@ -75,9 +87,11 @@ def overwrite_collection(df: DataFrame, fmt: str = "parquet", path: str | None =
 class InteractionStore:
     """Append-mostly store of ``customer, product`` rows, kept with repeats and nulls."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, wait_seconds: float = 600.0):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.wait_seconds = wait_seconds
+        self._made: set[str] = set()
 
     def _generations(self, complete: bool = True) -> list[int]:
         gens = []
@@ -118,9 +132,18 @@ class InteractionStore:
         return sorted(n.split("=", 1)[1] for n in fs.list_dirs(self.spark, cur or self.root)
                       if n.startswith("load="))
 
+    def erased(self, generation: str | None = None) -> DataFrame | None:
+        """``_hash`` (SHA-256) of the customers erased from a generation, by default the current one; None without any."""
+        tables = fs.read_lines(self.spark, f"{generation or self._current()}/_erased")
+        return self.spark.read.schema("_hash STRING").parquet(
+            *[f"{self.root}/{t}" for t in tables]).distinct() if tables else None
+
     def _write(self, df: DataFrame, target: str, load: str, mode: str) -> None:
-        (df.select(F.col("customer").cast("string"), F.col("product").cast("string"),
-                   F.lit(load).alias("load"))
+        rows = df.select(F.col("customer").cast("string"), F.col("product").cast("string"))
+        erased = self.erased(target)
+        if erased is not None:
+            rows = rows.join(erased, F.sha2("customer", 256) == F.col("_hash"), "left_anti")
+        (rows.withColumn("load", F.lit(load))
          .write.mode(mode)
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("load")
@@ -131,45 +154,98 @@ class InteractionStore:
 
         Creates the store (generation 0) when it does not exist yet. A load that a
         consolidation has merged is left out: its rows are stored already, and a
-        stream that replays the batch must not add them again.
+        stream that replays the batch must not add them again. Rows of erased customers
+        are left out too. A load that arrives while the store is rewritten is neither
+        lost nor doubled.
         """
         if "/" in load or "=" in load:
             raise ValueError(f"bad load id {load!r}")
         current = self._current()
         if current is None:
             self.replace(df, load)
-        elif load not in fs.read_lines(self.spark, f"{current}/_merged"):
+            return
+        while load not in fs.read_lines(self.spark, f"{current}/_merged"):
             self._write(df, current, load, "overwrite")
+            if not self._closed(current):
+                return
+            current = self._next_after(current)
+
+    def _closed(self, generation: str) -> bool:
+        closing, opening = (fs.read_lines(self.spark, f"{generation}/{n}") for n in ("_CLOSED", "_OPENED"))
+        return closing != opening
+
+    def _next_after(self, closed: str) -> str:
+        """The generation that takes over from a closed one, or the same one if it was opened again."""
+        end = time.monotonic() + self.wait_seconds
+        while (current := self._current()) == closed and self._closed(closed):
+            if time.monotonic() > end:
+                raise TimeoutError(f"{closed} is closed, but no generation has taken over from it. If the job that "
+                                   "rewrote the store has ended, call reopen()")
+            time.sleep(0.2)
+        return current
+
+    def reopen(self) -> None:
+        """Accept loads again after a job that rewrote the store was killed while it took over the last ones."""
+        current = self._current()
+        fs.write_lines(self.spark, f"{current}/_OPENED", fs.read_lines(self.spark, f"{current}/_CLOSED"))
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], load: str) -> None:
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], load: str, erase: DataFrame | None = None) -> None:
         """Replace the loads stored now by ``change`` of their rows, as one load.
 
-        Their ids are recorded, so that :meth:`put` ignores a replay of one.
+        Their ids are recorded, so that :meth:`put` ignores a replay of one. The customers
+        of ``erase`` lose all rows, and no later load brings them back.
         """
         current, loads = self._current(), self.loads()
         rows = self.read_all().where(F.col("load").isin(loads)).select("customer", "product")
-        self.replace(change(rows), load, loads + fs.read_lines(self.spark, f"{current}/_merged"), loads)
+        self.replace(change(rows), load, loads + fs.read_lines(self.spark, f"{current}/_merged"), loads, erase)
 
     def replace(self, df: DataFrame, load: str = "base", merged: list[str] | None = None,
-                before: list[str] | None = None) -> None:
+                before: list[str] | None = None, erase: DataFrame | None = None) -> None:
         """Replace the whole store with ``df`` as a new generation.
 
         The generation becomes visible only when its marker is written, after
         the data has committed. Loads that were appended meanwhile (that are not
-        in ``before``, by default the loads at the start) are carried over.
+        in ``before``, by default the loads at the start) are carried over. One job
+        at a time may replace the store.
         """
         current = self._current()
         if before is None:
             before = self.loads() if current else []
         gens = self._generations(complete=False)
         target = f"{self.root}/gen={(gens[-1] + 1) if gens else 0}"
-        self._write(df, target, load, "errorifexists")
-        if current:
-            for late in sorted(set(self.loads()) - set(before)):
-                self._write(self.read_load(late), target, late, "overwrite")
+        self._made.add(target)
+        erased = fs.read_lines(self.spark, f"{current}/_erased") if current else []
+        if erase is not None:
+            erased.append(new_load_id("erased"))
+            erase.select(F.sha2(F.col("customer").cast("string"), 256).alias("_hash")).where(
+                "_hash is not null").distinct().write.parquet(f"{self.root}/{erased[-1]}")
+        fs.write_lines(self.spark, f"{target}/_erased", erased)
         fs.write_lines(self.spark, f"{target}/_merged", merged or [])
+        self._write(df, target, load, "append")
+        if current:
+            # Most late loads are copied first, so that the store is closed only for the last ones.
+            taken = self._take_over(target, set(before))
+            fs.write_lines(self.spark, f"{current}/_CLOSED", [new_load_id("closed")])
+            try:
+                self._take_over(target, taken)
+            except BaseException:
+                self.reopen()
+                raise
         fs.touch(self.spark, f"{target}/_COMPLETE")
 
+    def _take_over(self, target: str, known: set[str]) -> set[str]:
+        """Copy the loads of the current generation that are not ``known``; returns all known then."""
+        late = set(self.loads()) - known
+        for load in sorted(late):
+            self._write(self.read_load(load), target, load, "overwrite")
+        return known | late
+
+    def remove_replaced(self) -> list[str]:
+        """Remove replaced generations that this object wrote; returns the paths of all others."""
+        current = self._current()
+        old = {f"{self.root}/gen={g}" for g in self._generations(complete=False)} - {current}
+        return _remove(self.spark, old, self._made)
+
 
 class ModelStore:
     """Versioned similarity models with their serving tables."""
@@ -177,6 +253,7 @@ class ModelStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._made: set[str] = set()
 
     def versions(self) -> list[int]:
         out = []
@@ -246,6 +323,7 @@ class ModelStore:
                     (_VERSION.match(n) for n in fs.list_dirs(self.spark, self.root)) if m]
         nxt = (max(existing) + 1) if existing else 0
         target = f"{self.root}/version={nxt}"
+        self._made.add(target)
         kept = ["p1", "p2", "value"] if products is None else ["p1", "p2", "co", "n1", "n2", "value"]
         model.select(*kept).write.mode("errorifexists").parquet(f"{target}/model")
         if products is not None:
@@ -259,6 +337,24 @@ class ModelStore:
         return target
 
 
+    def remove_replaced(self) -> list[str]:
+        """Remove replaced versions that this object wrote; returns the paths of all others.
+
+        Versions that failed to complete count as replaced once a later one is current.
+        """
+        current = self.current_path()
+        newest = int(current.rpartition("=")[2])
+        old = {f"{self.root}/{n}" for n in fs.list_dirs(self.spark, self.root)
+               if (m := _VERSION.match(n)) and int(m.group(1)) < newest}
+        return _remove(self.spark, old, self._made)
+
+
+def _remove(spark: SparkSession, old: set[str], made: set[str]) -> list[str]:
+    for path in old & made:
+        fs.delete_own(spark, path)
+    return sorted(old - made)
+
+
 def new_load_id(prefix: str) -> str:
     """A unique load id such as ``backfill-3f2a...``."""
     return f"{prefix}-{uuid.uuid4().hex[:12]}"

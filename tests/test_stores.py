@@ -1,3 +1,6 @@
+import csv
+import threading
+
 import pytest
 
 from helpers import SMALL_HISTORY, interactions, spark_rows
@@ -187,3 +190,100 @@ def test_bootstrap_compares_header_names_as_written(spark, tmp_path):
     (tmp_path / "x.csv").write_text("Customer,PRODUCT\nC1,P1\n")
     with pytest.raises(ValueError):
         lifecycle.bootstrap_history(spark, store, str(tmp_path))
+
+
+def test_an_erased_customer_does_not_come_back(spark):
+    store, models, _ = stores(spark)
+    store.put(interactions(spark, SMALL_HISTORY + [(None, "P1"), ("c1", "P1")]), "history")
+    store.put(interactions(spark, [("C1", "P9"), ("C2", "P9")]), "stream-0")
+    lifecycle.train(store, models)
+    gone = interactions(spark, [("C1", None), ("C1", None), (None, None), ("C8", None)])
+    left = bag([r for r in SMALL_HISTORY if r[0] != "C1"] + [(None, "P1"), ("c1", "P1"), ("C2", "P9")])
+    for _ in range(2):
+        assert lifecycle.erase_customers(store, models, gone) == []
+        store.put(interactions(spark, [("C1", "P9"), ("C2", "P9")]), "stream-0")  # a replay
+        assert bag(spark_rows(store.read())) == left
+    assert len(fs.list_dirs(spark, models.root)) == 1
+    assert len([n for n in fs.list_dirs(spark, store.root) if n.startswith("gen=")]) == 1
+    assert {(r.p1, r.p2) for r in models.read_model().collect()} == {("P101", "P201"), ("P101", "P9"),
+                                                                    ("P121", "P201"), ("P201", "P9")}
+    store.put(interactions(spark, [("C1", "P1"), ("C7", "P1")]), "late")
+    lifecycle.compact_store(store)
+    store.put(interactions(spark, [("C1", "P1"), ("C7", "P1")]), "later")
+    assert bag(spark_rows(store.read())) == bag(left + [("C7", "P1")] * 2)
+
+
+def test_what_other_runs_wrote_is_reported_not_removed(spark):
+    store, models, _ = stores(spark)
+    store.put(interactions(spark, SMALL_HISTORY), "history")
+    lifecycle.train(store, models)
+    later_store, later_models = InteractionStore(spark, store.root), ModelStore(spark, models.root)
+    gone = interactions(spark, [("C1", None)])
+    assert lifecycle.erase_customers(later_store, later_models, gone) == [
+        f"{store.root}/gen=0", f"{models.root}/version=0"]
+    assert fs.exists(spark, f"{store.root}/gen=0")
+
+
+def test_a_batch_committed_just_before_the_store_changes_is_kept(spark, monkeypatch):
+    store, _, _ = stores(spark)
+    store.put(interactions(spark, [("C1", "P1")]), "history")
+    written, late = fs.write_lines, []
+
+    def write_lines(session, path, lines):
+        if path.endswith("_CLOSED"):
+            store.put(interactions(spark, [("C2", "P2")]), "stream-1")  # after the first look for late loads
+        written(session, path, lines)
+        if path.endswith("_CLOSED"):
+            late.append(threading.Thread(target=store.put, args=(interactions(spark, [("C3", "P3")]), "stream-2")))
+            late[0].start()  # waits until the new generation is there
+
+    monkeypatch.setattr(fs, "write_lines", write_lines)
+    store.rewrite(lambda rows: rows, "merged")
+    late[0].join()
+    assert bag(spark_rows(store.read())) == [("C1", "P1"), ("C2", "P2"), ("C3", "P3")]
+
+
+def test_a_failed_rewrite_opens_the_store_again(spark, monkeypatch):
+    store, _, _ = stores(spark)
+    store.put(interactions(spark, [("C1", "P1")]), "history")
+    take_over, calls = store._take_over, []
+
+    def fail_at_second(target, known):
+        calls.append(target)
+        if len(calls) == 2:
+            raise OSError("made up for the test")
+        return take_over(target, known)
+
+    monkeypatch.setattr(store, "_take_over", fail_at_second)
+    with pytest.raises(OSError):
+        store.rewrite(lambda rows: rows, "merged")
+    store.put(interactions(spark, [("C2", "P2")]), "stream-1")
+    assert bag(spark_rows(store.read())) == [("C1", "P1"), ("C2", "P2")]
+
+
+def test_a_store_that_stays_closed_says_so(spark):
+    store, _, _ = stores(spark)
+    store.put(interactions(spark, [("C1", "P1")]), "history")
+    fs.write_lines(spark, f"{store.root}/gen=0/_CLOSED", ["closed-by-a-killed-job"])
+    waiting = InteractionStore(spark, store.root, wait_seconds=0.1)
+    with pytest.raises(TimeoutError, match="reopen"):
+        waiting.put(interactions(spark, [("C2", "P2")]), "stream-1")
+    waiting.reopen()
+    waiting.put(interactions(spark, [("C2", "P2")]), "stream-1")
+    assert bag(spark_rows(store.read())) == [("C1", "P1"), ("C2", "P2")]
+
+
+def test_standard_csv_is_read_exactly(spark, tmp_path):
+    rows = [('P"3,4', 'say ""'), ("two\nlines", "a\n\nb"), ("back\\slash", '\\"'), ("", " x "), ('"', ","), ("C1", "P1")]
+    for part in (rows[:3], rows[3:]):
+        with open(tmp_path / f"{len(part[0][0])}.csv", "w", newline="", encoding="utf-8") as file:
+            writer = csv.writer(file, quoting=csv.QUOTE_ALL if part is rows[3:] else csv.QUOTE_MINIMAL)
+            writer.writerow(["customer", "product"])
+            writer.writerows([(c, p) for c, p in part])
+    expected = bag([(c or None, p) for c, p in rows])
+    assert bag([(c or None, p) for c, p in spark_rows(read_history_csv(spark, str(tmp_path)))]) == expected
+    store, _, root = stores(spark)
+    lifecycle.bootstrap_history(spark, store, str(tmp_path))
+    assert bag([(c or None, p) for c, p in spark_rows(store.read())]) == expected
+    write_history_csv(store.read(), f"{root}/again", files=2)
+    assert bag(spark_rows(read_history_csv(spark, f"{root}/again"))) == bag(spark_rows(store.read()))
