@@ -115,6 +115,20 @@ def serving_coverage(log: DataFrame, paired: DataFrame) -> DataFrame:
                  F.count(F.when(valid & ~paired_col, F.lit(1))).alias("from_fallback")))
 
 
+def follow_through(shown: DataFrame, views: DataFrame) -> DataFrame:
+    """``item, shown, followed``: how often an item was shown, and how often the customer then viewed it.
+
+    ``shown`` has a row ``customer, received_at, item`` for each item of each request, and
+    ``views`` has ``customer, product, arrived_at``. An item is followed if the customer viewed it at
+    or after the request. It is enough to know each customer's latest view of an item, so repeated
+    views are combined before the join, and no range of times is joined.
+    """
+    latest = views.groupBy("customer", F.col("product").alias("item")).agg(F.max("arrived_at").alias("latest"))
+    return shown.join(latest, ["customer", "item"], "left").groupBy("item").agg(
+        F.count(F.lit(1)).alias("shown"),
+        F.count(F.when(F.col("latest") >= F.col("received_at"), F.lit(1))).alias("followed"))
+
+
 def fallback_text(model: DataFrame, k: int = DEFAULT_TOP):
     """The rendered fallback list of ``model`` as a scalar column."""
     return fallback_text_from(cold_start_fallback(model, k))

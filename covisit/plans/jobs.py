@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covisit.operators import indexing, keys, recommend as rec, similarity as sim
+from covisit.operators import indexing, keys, personal, recommend as rec, similarity as sim
 from covisit.operators.interactions import distinct_interactions, parse_event_lines
-from covisit.operators.requests import (answer_requests, parse_requests, serving_coverage,
+from covisit.operators.requests import (answer_requests, follow_through, parse_requests, serving_coverage,
                                         valid_requests)
+from covisit.operators.strong import strong_similarity
 from covisit.sources import export, fs
 from covisit.streaming import ingest
 
@@ -206,6 +207,31 @@ def personalised_recommend_job(spark: SparkSession, tables_dir: str, k: int = 3)
     return rec.personalised_recommend(fs.materialize(sim.item_similarity(v), "model"), v, valid, k)
 
 
+def customer_recommendations_job(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """For every customer, the ``k`` unviewed products most similar to anything they viewed."""
+    v = stored_views(spark, tables_dir)
+    return personal.customer_recommendations(fs.materialize(sim.item_similarity(v), "model"), v, k)
+
+
+def holdout_evaluation_job(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """How well similar and popular products predict the views that the stream brought after training."""
+    v = stored_views(spark, tables_dir)
+    later = distinct_interactions(parse_event_lines(read_table(spark, tables_dir, "view_stream")))
+    return personal.holdout_evaluation(fs.materialize(sim.item_similarity(v), "model"), v, later, k)
+
+
+def recommendation_follow_through_job(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """Per recommended product: how many requests showed it, and how many led to a view of it."""
+    valid = valid_requests(read_table(spark, tables_dir, "request_log"), keep=("received_at",))
+    lines = parse_event_lines(read_table(spark, tables_dir, "view_stream"), keep=("arrived_at",))
+    return follow_through(rec.recommend(stored_model(spark, tables_dir), valid, k), lines)
+
+
+def strong_similarity_job(spark: SparkSession, tables_dir: str, threshold: str = "0.2") -> DataFrame:
+    """The product pairs whose similarity reaches ``threshold``, without the whole model."""
+    return strong_similarity(stored_views(spark, tables_dir), threshold)
+
+
 def parse_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The customer and product parameters of every request."""
     return parse_requests(read_table(spark, tables_dir, "request_log"))

@@ -30,6 +30,10 @@ CASES = [
     ("stream_lateness_by_hour", jobs.stream_lateness_report_job),
     ("requests_answered_by_day", jobs.serving_coverage_report_job),
     ("key_variants_by_form", jobs.key_variants_report_job),
+    ("best_unviewed_products", jobs.customer_recommendations_job),
+    ("later_views_predicted", jobs.holdout_evaluation_job),
+    ("shown_items_viewed", jobs.recommendation_follow_through_job),
+    ("strong_pairs", jobs.strong_similarity_job),
 ]
 
 

@@ -1,5 +1,5 @@
 from helpers import model_df
-from covisit.operators.requests import answer_requests, parse_requests
+from covisit.operators.requests import answer_requests, erasure_requests, follow_through, parse_requests
 
 
 def log(spark, rows):
@@ -58,3 +58,17 @@ def test_serving_coverage(spark):
     paired = spark.createDataFrame([("A",), ("B",)], "product STRING")
     got = {r["day"].day: tuple(r)[1:] for r in serving_coverage(log, paired).collect()}
     assert got == {3: (5, 2, 1, 1), 4: (1, 1, 1, 0)}
+
+
+def test_erasure_requests_name_customers(spark):
+    rows = [(1, "POST", "customer=C1&product=P"), (2, "POST", "customer=C2&customer=C3"), (3, "GET", "customer=C4"),
+            (4, "POST", None), (5, "post", "customer=C5"), (6, "POST", "customer="), (7, "POST", "customer=C1")]
+    assert sorted(r["customer"] for r in erasure_requests(log(spark, rows)).collect()) == ["", "C1", "C3"]
+
+
+def test_items_followed_after_they_were_shown(spark):
+    shown = spark.createDataFrame([("C1", 10, "A"), ("C1", 20, "A"), ("C1", 10, "B"), ("C2", 10, "A"), (None, 10, "A")],
+                                  "customer STRING, received_at INT, item STRING")
+    views = spark.createDataFrame([("C1", "A", 5), ("C1", "A", 15), ("C1", "A", 15), ("C1", "B", 10), ("C2", "A", 9),
+                                   (None, "A", 99), ("C2", "C", 99)], "customer STRING, product STRING, arrived_at INT")
+    assert sorted(map(tuple, follow_through(shown, views).collect())) == [("A", 4, 1), ("B", 1, 1)]
