@@ -35,7 +35,7 @@ def split_lists(views: DataFrame, square: Fraction) -> DataFrame:
     """
     activity = views.groupBy("customer").agg(
         F.floor(F.log2(F.count(F.lit(1)).cast("double")) * LEVELS).alias("level"))
-    levelled = materialize(views.join(activity, "customer"), "levelled-views")
+    levelled = views.join(activity, "customer")
     from_top = Window.partitionBy("product").orderBy(F.desc("level"))
     counts = levelled.groupBy("product", "level").agg(F.count(F.lit(1)).alias("c")).select(
         "product", "level", F.sum("c").over(Window.partitionBy("product")).alias("n"),
@@ -56,7 +56,7 @@ def reaches(co: Column, n1: Column, n2: Column, square: Fraction) -> Column:
 
 def candidate_pairs(lists: DataFrame, square: Fraction) -> DataFrame:
     """``p1, p2, co, n1, n2``: pairs that may reach the threshold, with the customers that both lists kept."""
-    sizes = lists.select("product", "n", "left_out").distinct()
+    sizes = lists.groupBy("product").agg(F.first("n").alias("n"), F.first("left_out").alias("left_out"))
     side = lambda i: sizes.select(F.col("product").alias(f"p{i}"), F.col("n").alias(f"n{i}"),
                                   F.col("left_out").alias(f"o{i}"))
     pairs = cooccurrence(lists.where("kept").select("customer", "product"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covisit.operators import indexing, keys, personal, recommend as rec, similarity as sim
+from covisit.operators import audience, indexing, keys, personal, recommend as rec, similarity as sim
 from covisit.operators.interactions import distinct_interactions, parse_event_lines
 from covisit.operators.requests import (answer_requests, follow_through, parse_requests, serving_coverage,
                                         valid_requests)
@@ -227,6 +227,19 @@ def recommendation_follow_through_job(spark: SparkSession, tables_dir: str, k: i
     return follow_through(rec.recommend(stored_model(spark, tables_dir), valid, k), lines)
 
 
+def audience_by_period_job(spark: SparkSession, tables_dir: str, product: str = FEATURED_PRODUCT,
+                           first_day: str = "2025-03-03", last_day: str = "2025-03-09") -> DataFrame:
+    """Customers of each product, and those shared with ``product``, for every run of days of a week.
+
+    The views are read once, to write the daily summaries, which then answer all periods.
+    """
+    lines = parse_event_lines(read_table(spark, tables_dir, "view_stream"), keep=("arrived_at",))
+    path = fs.new_run_dir(spark, "audience")
+    audience.write_days(lines, path)
+    periods = audience.all_periods(spark, first_day, last_day)
+    return audience.audience_in_periods(audience.read_days(spark, path), periods, product)
+
+
 def strong_similarity_job(spark: SparkSession, tables_dir: str, threshold: str = "0.2") -> DataFrame:
     """The product pairs whose similarity reaches ``threshold``, without the whole model."""
     return strong_similarity(stored_views(spark, tables_dir), threshold)

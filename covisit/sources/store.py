@@ -337,15 +337,22 @@ class ModelStore:
         return target
 
 
-    def remove_replaced(self) -> list[str]:
+    def read_served(self, version: str | None = None) -> DataFrame:
+        """The serving table and the fallback list of one version: ``fallback, product, rank, item, value``."""
+        version = version or self.current_path()
+        lists = self.read_fallback(version).withColumns({"fallback": F.lit(True), "product": F.lit("")})
+        return self.read_serving(version).withColumn("fallback", F.lit(False)).unionByName(lists).select(
+            "fallback", "product", "rank", "item", "value")
+
+    def remove_replaced(self, keep: int = 0) -> list[str]:
         """Remove replaced versions that this object wrote; returns the paths of all others.
 
-        Versions that failed to complete count as replaced once a later one is current.
+        The current version and the last ``keep`` before it stay. Versions that failed to
+        complete count as replaced once a later one is current.
         """
-        current = self.current_path()
-        newest = int(current.rpartition("=")[2])
+        oldest_kept = self.versions()[-1 - keep:][0]
         old = {f"{self.root}/{n}" for n in fs.list_dirs(self.spark, self.root)
-               if (m := _VERSION.match(n)) and int(m.group(1)) < newest}
+               if (m := _VERSION.match(n)) and int(m.group(1)) < oldest_kept}
         return _remove(self.spark, old, self._made)
 
 
