@@ -91,10 +91,30 @@ def product_pairs(views: DataFrame, customer: str = "customer", product: str = "
         F.greatest("l", "r").alias("p2"))
 
 
+def grouped_pairs(views: DataFrame, customer: str = "customer", product: str = "product",
+                  block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """``p1, p2`` of every pair, from views that are stored grouped by customer.
+
+    Customers with up to ``block_size`` products are joined on the customer alone, so Spark uses the stored
+    grouping and shuffles none of their views. Only heavier customers go through :func:`product_pairs`.
+    """
+    heavy = (views.groupBy(customer).agg(F.count(F.lit(1)).alias("_b"))
+             .where(F.col("_b") > block_size).select(customer))
+    light = views.join(heavy, customer, "left_anti")
+    left = light.select(customer, F.col(product).alias("p1"))
+    pairs = left.join(light.select(customer, F.col(product).alias("p2")), customer).where("p1 < p2")
+    rest = product_pairs(views.join(heavy, customer, "left_semi"), customer, product, block_size)
+    return pairs.select("p1", "p2").unionByName(rest.select("p1", "p2"))
+
+
 def cooccurrence(views: DataFrame, customer: str = "customer", product: str = "product",
-                 block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """``co``: distinct customers of each unordered pair ``p1 < p2`` with co > 0."""
-    return (product_pairs(views, customer, product, block_size)
+                 block_size: int = DEFAULT_BLOCK_SIZE, grouped: bool = False) -> DataFrame:
+    """``co``: distinct customers of each unordered pair ``p1 < p2`` with co > 0.
+
+    ``grouped`` says that ``views`` are stored grouped by customer.
+    """
+    pairs = grouped_pairs if grouped else product_pairs
+    return (pairs(views, customer, product, block_size)
             .groupBy("p1", "p2")
             .agg(F.count(F.lit(1)).alias("co")))
 
@@ -120,14 +140,14 @@ def score_pairs(co: DataFrame, norms: DataFrame, product: str = "product") -> Da
 
 
 def item_similarity(views: DataFrame, customer: str = "customer", product: str = "product",
-                    block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+                    block_size: int = DEFAULT_BLOCK_SIZE, grouped: bool = False) -> DataFrame:
     """Exact cosine similarity between every pair of co-viewed products.
 
-    ``views`` must be distinct. Output ``p1, p2, value`` with ``p1 < p2`` in
+    ``views`` must be distinct; ``grouped`` says that they are stored grouped by customer. Output ``p1, p2, value`` with ``p1 < p2`` in
     binary string order, ``0 < value <= 1``, one row per pair with ``co > 0``.
     """
     norms = product_norms(views, product)
-    co = cooccurrence(views, customer, product, block_size)
+    co = cooccurrence(views, customer, product, block_size, grouped)
     return score_pairs(co, norms, product)
 
 

@@ -14,6 +14,10 @@ streamed micro-batch) is its own partition, written with dynamic partition
 overwrite: writing a load again replaces it, which makes a replayed stream
 batch idempotent.
 
+A generation may be grouped by customer: its files are then bucketed, each customer's rows in
+one of ``_parts`` buckets, and so are the files of all later loads. Spark reads such a store
+already partitioned by customer, so training needs no shuffle of the stored views.
+
 A generation also keeps small lists beside its data: ``_merged``, the loads that it
 holds under another name, and ``_erased``, the tables of customers whose rows no
 load may bring back (``<root>/erased-<id>/``, with hashes instead of names). Before a new
@@ -46,6 +50,7 @@ Other formats (a database over JDBC, a document store connector) go through
 from __future__ import annotations
 
 import re
+import threading
 import time
 import uuid
 from collections.abc import Callable
@@ -63,6 +68,7 @@ PRODUCTS_SCHEMA = "product STRING, n BIGINT"
 TEXTS_SCHEMA = "product STRING, text STRING"
 SERVING_SCHEMA = "product STRING, rank BIGINT, item STRING, value DOUBLE"
 FALLBACK_SCHEMA = "rank BIGINT, item STRING, value DOUBLE"
+_SETTING = threading.Lock()  # held while a session setting is changed
 _GEN = re.compile(r"^gen=(\d+)$")
 _VERSION = re.compile(r"^version=(\d+)$")
 
@@ -124,8 +130,37 @@ class InteractionStore:
             raise FileNotFoundError(f"no interaction store at {self.root}")
         # The schema is given so that a generation holding no rows (no data
         # files, only markers) reads as an empty table.
+        if self.parts(cur):
+            return self._read_grouped(cur)
         return self.spark.read.schema(STORE_SCHEMA).option("basePath", cur).parquet(cur)
 
+    def parts(self, generation: str | None = None) -> int:
+        """Into how many parts a generation, by default the current one, is grouped by customer; 0 if it is not."""
+        return int((fs.read_lines(self.spark, f"{generation or self._current()}/_parts") or ["0"])[0])
+
+    def read_parts(self) -> DataFrame:
+        """Every row of a grouped store with the number of its part: ``customer, product, part``."""
+        return self.read().withColumn("part", F.pmod(F.hash("customer"), F.lit(self.parts())))
+
+    def _read_grouped(self, generation: str) -> DataFrame:
+        """A generation's rows, known to Spark as bucketed by customer.
+
+        Only tables can be, so one is made over the files and dropped again. The frame goes on without
+        it, as the setting makes Spark list the partitions from the files.
+        """
+        name, setting = f"covisit_{uuid.uuid4().hex}", "spark.sql.hive.manageFilesourcePartitions"
+        with _SETTING:
+            before = self.spark.conf.get(setting)
+            self.spark.conf.set(setting, "false")
+            try:
+                self.spark.sql(f"CREATE TABLE {name} ({STORE_SCHEMA}) USING parquet PARTITIONED BY (load) CLUSTERED BY "
+                               f"(customer) INTO {self.parts(generation)} BUCKETS LOCATION '{generation}'")
+                rows = self.spark.table(name)
+                self.spark.sql(f"DROP TABLE {name}")
+                return rows
+            finally:
+                self.spark.conf.set(setting, before)
+
     def loads(self) -> list[str]:
         """Load ids of the current generation."""
         cur = self._current()
@@ -143,11 +178,16 @@ class InteractionStore:
         erased = self.erased(target)
         if erased is not None:
             rows = rows.join(erased, F.sha2("customer", 256) == F.col("_hash"), "left_anti")
-        (rows.withColumn("load", F.lit(load))
-         .write.mode(mode)
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load")
-         .parquet(target))
+        rows = rows.withColumn("load", F.lit(load))
+        parts = self.parts(target)
+        writer = (rows.repartition(parts, "customer") if parts else rows).write.mode(
+            "overwrite" if parts else mode).option("partitionOverwriteMode", "dynamic").partitionBy("load")
+        if parts:  # buckets are written through a table, which is dropped again; its files stay
+            name = f"covisit_{uuid.uuid4().hex}"
+            writer.bucketBy(parts, "customer").option("path", target).format("parquet").saveAsTable(name)
+            self.spark.sql(f"DROP TABLE {name}")
+        else:
+            writer.parquet(target)
 
     def put(self, df: DataFrame, load: str) -> None:
         """Write ``df`` as load ``load`` of the current generation, replacing that load.
@@ -164,11 +204,18 @@ class InteractionStore:
         if current is None:
             self.replace(df, load)
             return
+        new = load not in self.loads()
         while load not in fs.read_lines(self.spark, f"{current}/_merged"):
-            self._write(df, current, load, "overwrite")
-            if not self._closed(current):
+            try:
+                self._write(df, current, load, "overwrite")
+            except Exception:
+                if self._current() == current:
+                    raise  # else the generation was replaced and removed during the write
+            if self._current() == current and not self._closed(current):
                 return
             current = self._next_after(current)
+            if new and load in self.loads():
+                return  # it came in time to be taken over, and others may be reading it
 
     def _closed(self, generation: str) -> bool:
         closing, opening = (fs.read_lines(self.spark, f"{generation}/{n}") for n in ("_CLOSED", "_OPENED"))
@@ -189,18 +236,20 @@ class InteractionStore:
         current = self._current()
         fs.write_lines(self.spark, f"{current}/_OPENED", fs.read_lines(self.spark, f"{current}/_CLOSED"))
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], load: str, erase: DataFrame | None = None) -> None:
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], load: str, erase: DataFrame | None = None,
+                parts: int | None = None) -> None:
         """Replace the loads stored now by ``change`` of their rows, as one load.
 
         Their ids are recorded, so that :meth:`put` ignores a replay of one. The customers
-        of ``erase`` lose all rows, and no later load brings them back.
+        of ``erase`` lose all rows, and no later load brings them back. ``parts`` groups the store by
+        customer into so many parts (0: no longer); by default it stays as it is.
         """
         current, loads = self._current(), self.loads()
         rows = self.read_all().where(F.col("load").isin(loads)).select("customer", "product")
-        self.replace(change(rows), load, loads + fs.read_lines(self.spark, f"{current}/_merged"), loads, erase)
+        self.replace(change(rows), load, loads + fs.read_lines(self.spark, f"{current}/_merged"), loads, erase, parts)
 
     def replace(self, df: DataFrame, load: str = "base", merged: list[str] | None = None,
-                before: list[str] | None = None, erase: DataFrame | None = None) -> None:
+                before: list[str] | None = None, erase: DataFrame | None = None, parts: int | None = None) -> None:
         """Replace the whole store with ``df`` as a new generation.
 
         The generation becomes visible only when its marker is written, after
@@ -221,6 +270,8 @@ class InteractionStore:
                 "_hash is not null").distinct().write.parquet(f"{self.root}/{erased[-1]}")
         fs.write_lines(self.spark, f"{target}/_erased", erased)
         fs.write_lines(self.spark, f"{target}/_merged", merged or [])
+        parts = parts if parts is not None else self.parts(current) if current else 0
+        fs.write_lines(self.spark, f"{target}/_parts", [str(parts)])
         self._write(df, target, load, "append")
         if current:
             # Most late loads are copied first, so that the store is closed only for the last ones.

@@ -2,8 +2,11 @@ import csv
 import threading
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import SMALL_HISTORY, interactions, spark_rows
+from covisit.operators.interactions import distinct_interactions
+from covisit.operators.similarity import grouped_pairs, item_similarity, product_pairs
 from covisit.plans import lifecycle
 from covisit.sources import fs
 from covisit.sources.export import interaction_documents, similarity_documents, write_documents
@@ -287,3 +290,61 @@ def test_standard_csv_is_read_exactly(spark, tmp_path):
     assert bag([(c or None, p) for c, p in spark_rows(store.read())]) == expected
     write_history_csv(store.read(), f"{root}/again", files=2)
     assert bag(spark_rows(read_history_csv(spark, f"{root}/again"))) == bag(spark_rows(store.read()))
+
+
+def test_a_regrouped_store_keeps_each_customer_in_one_part(spark):
+    store, models, _ = stores(spark)
+    rows = [(f"C{i % 90}", f"P{i % 7}") for i in range(400)] + [(None, "P1"), ("", "P1"), ("C1", None)]
+    store.put(interactions(spark, rows), "history")
+    lifecycle.regroup_store(store, 4)
+    late = [("C1", "P99"), ("C200", "P1"), (None, "P1")]
+    for _ in range(2):
+        store.put(interactions(spark, late), "stream-0")
+    where = store.read_parts().select("*", F.regexp_extract("_metadata.file_name", "_([0-9]+)[.]c000", 1).alias("bucket"))
+    found = where.collect()
+    assert bag([(r["customer"], r["product"]) for r in found]) == bag(rows + late)
+    assert all(r["part"] == int(r["bucket"]) for r in found)
+    assert len({r["part"] for r in found}) == 4
+    expected = item_similarity(distinct_interactions(interactions(spark, rows + late)))
+    lifecycle.regroup_store(store, 4)
+    assert store.parts() == 4 and len(store.loads()) == 1
+    lifecycle.train(store, models)
+    assert sorted(spark_rows(models.read_model())) == sorted(spark_rows(expected))
+    assert store.remove_replaced() == [] and fs.list_dirs(spark, store.root) == ["gen=2"]
+    assert bag(spark_rows(store.read())) == bag(rows + late)
+
+
+def test_training_from_a_regrouped_store_shuffles_no_ordinary_views(spark):
+    store, _, _ = stores(spark)
+    rows = [(f"C{i % 90}", f"P{i % 7}") for i in range(400)] + [("crawler", f"P{i}") for i in range(40)]
+    store.put(interactions(spark, rows), "history")
+    lifecycle.regroup_store(store, 4)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        views = distinct_interactions(store.read())
+        pairs = grouped_pairs(views, block_size=20)
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    ordinary = plan[:plan.index("sequence")]  # the second half of the union makes the heavy customers' blocks
+    assert "SortMergeJoin" in ordinary and ordinary.count("Exchange") <= 1, plan
+    assert sorted(spark_rows(pairs)) == sorted(spark_rows(product_pairs(views).select("p1", "p2")))
+
+
+def test_a_batch_outlives_the_removal_of_its_generation(spark, monkeypatch):
+    store, _, _ = stores(spark)
+    store.put(interactions(spark, [("C1", "P1")]), "history")
+    write, calls = store._write, []
+
+    def late(df, target, load, mode):
+        if load == "stream-1" and not calls:
+            calls.append(target)
+            store.rewrite(lambda rows: rows, "merged")
+            store.remove_replaced()
+        write(df, target, load, mode)
+
+    monkeypatch.setattr(store, "_write", late)
+    store.put(interactions(spark, [("C2", "P2")]), "stream-1")
+    assert calls == [f"{store.root}/gen=0"]
+    assert bag(spark_rows(store.read())) == [("C1", "P1"), ("C2", "P2")]
