@@ -10,8 +10,9 @@ whose robust Mahalanobis distance lies beyond ``limit`` is rejected.
 The estimate starts from per-coordinate percentiles and then takes
 concentration steps, each of which recomputes centre and covariance from the
 nearest three quarters. Every step is one grouped aggregation with partial sums, so
-a source that holds most texts needs no task of its own. Sources with under
-``min_group`` texts are judged by the estimate over all small ones together.
+a source that holds most texts needs no task of its own. A source with under
+``min_group`` texts in a language is judged by the estimate over all texts of
+that language. Where the language has fewer as well, the fixed rules alone decide.
 
 Texts without words (null and empty ones too) fail the fixed rules. Null
 languages and sources form groups of their own.
@@ -176,25 +177,34 @@ def covariance_fit(rows: DataFrame, steps: int = 4, share: float = 0.75) -> Data
 
 
 def group_fits(stats: DataFrame, min_group: int) -> DataFrame:
-    """The estimate that judges each ``grp`` of ``stats``; small groups share one."""
+    """The estimate that judges each ``grp`` of ``stats``: its own, its language's, or none."""
     passed = fs.materialize(stats.where(~F.col("base_failed")).select("grp", "x"), "vectors")
-    judge = fs.materialize(passed.groupBy("grp").count().select(
-        "grp", F.when(F.col("count") >= min_group, F.col("grp")).otherwise("small").alias("judge")), "judges")
-    fit = covariance_fit(passed.join(judge, "grp").select(F.col("judge").alias("grp"), "x"))
-    return fs.materialize(judge.join(fit.withColumnRenamed("grp", "judge"), "judge").drop("judge"), "fits")
+    lang = F.concat(F.lit("all "), F.to_json(F.struct(F.from_json("grp", "lang string")["lang"].alias("lang"))))
+    large = F.col("count") >= min_group
+    judges = passed.groupBy("grp").count().withColumn("lang", lang).withColumn("large", large)
+    languages = judges.groupBy("lang").agg(
+        F.sum("count").alias("in_lang"), F.bool_and("large").alias("all_large"))
+    judges = fs.materialize(judges.join(languages, "lang").select(
+        "grp", F.when(F.col("large"), F.col("grp")).when(F.col("in_lang") >= min_group, F.col("lang")).alias("judge"),
+        F.array_compact(F.array(
+            F.when(F.col("large"), F.col("grp")),
+            F.when(~F.col("all_large") & (F.col("in_lang") >= min_group), F.col("lang")))).alias("supports")), "judges")
+    fit = covariance_fit(passed.join(judges, "grp").select(F.explode("supports").alias("grp"), "x"))
+    return fs.materialize(judges.join(fit.withColumnRenamed("grp", "judge"), "judge").select(
+        "grp", "centre", "whiten"), "fits")
 
 
 def with_verdict(stats: DataFrame, fits: DataFrame, limit: float) -> DataFrame:
     return stats.join(fits, "grp", "left").withColumn(
         "d2", F.when(~F.col("base_failed"), distance(len(FLOORS)))).withColumn(
-        "kept", F.coalesce(F.col("d2") <= limit, F.lit(False))).drop("grp", "x", "centre", "whiten")
+        "kept", ~F.col("base_failed") & F.coalesce(F.col("d2") <= limit, F.lit(True))).drop("grp", "x", "centre", "whiten")
 
 
 def judge_quality(docs: DataFrame, limit: float = 45.0, min_group: int = 100) -> DataFrame:
     """One row per text with its statistics, ``base_failed``, ``d2`` and ``kept``.
 
     ``limit`` bounds the squared distance ``d2``, which is null where the fixed
-    rules already reject.
+    rules alone decide.
     """
     stats = fs.materialize(text_statistics(docs, "doc_id"), "statistics")
     return with_verdict(stats, group_fits(stats, min_group), limit).select("row.*", "*").drop("row")
