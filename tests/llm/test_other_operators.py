@@ -1,6 +1,7 @@
 """Operators on token ids, pages, dialogues and vectors. All rows are made up for these tests."""
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -48,6 +49,33 @@ def test_link_lists_score_below_paragraphs():
         [text.strip()] * 2)
 
 
+LONG = "A long paragraph, with commas, and with a good many words in it. And one more, to be sure."
+ARTICLE = f"""<h1>Title</h1><p>{LONG}</p><p>{LONG}</p><h2 id="related-work">Work</h2><section id="search-methods"><p>Found.</p>
+  </section><table><tr><td>12</td><td>ok</td></tr></table><div>Step one.</div><div class="share">Share this</div>
+  <section id="comments"><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></section>"""
+
+
+@pytest.mark.parametrize("page", [
+    "<article>{}</article>", "<form><nav>Menu</nav><article>{}</article></form>",
+    "<div class='content-sidebar-wrap'><article>{}</article><aside>Side</aside></div>",
+    "<div class='layout has-sidebar'><article>{}</article><div class='sidebar'>Side</div></div><footer>Us</footer>"])
+def test_all_parts_of_an_article_stay_whatever_wraps_it(page):
+    assert html_text.main_text(page.format(ARTICLE)).split("\n\n") == [
+        "Title", LONG, LONG, "Work", "Found.", "12", "ok", "Step one."]
+
+
+def test_short_articles_bring_no_longer_boilerplate_along():
+    page = f"<div class='ad'>{LONG}</div><article><h1>Hi</h1><p>Short.</article><footer>{LONG}</footer><form>{LONG}</form>"
+    assert html_text.main_text(page) == "Hi\n\nShort."
+
+
+@pytest.mark.parametrize("page", ["<font>" * 16000, "<font>" * 16000 + "<li></li></b>" * 16000, "<p><b>" * 16000])
+def test_unclosed_tags_take_linear_time(page):
+    start = time.process_time()
+    assert html_text.main_text(page + "x") == "x"
+    assert time.process_time() - start < 5
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("1 < 2", "1 < 2"), ("<p", ""), ("text only", "text only"), ("</p></div>", ""),
     ("<script>never closed", ""), ("<a href='x>y", "y"), ("<p>a&amp", "a&")])
