@@ -3,21 +3,22 @@
 Every word gives two terms: its fingerprint, and its shape (how letters, case,
 digits and marks follow each other), which also tells whether it repeats the
 word before. Each term has a sparse random index vector. A term's word vector
-is the normalised sum of the index vectors around it in the training texts.
-Terms are hashed to ``BUCKETS`` rows, so the vectors have a fixed size.
+is the normalised sum of the index vectors around it in all texts, labelled or
+not. Terms are hashed to ``BUCKETS`` rows, so the vectors have a fixed size, and
+every task adds up its own texts before the sums of all tasks meet.
 
 A text is the mean of its terms' vectors, with its length. A network with one
 hidden layer turns it into a probability, whose temperature is then fitted on
 texts that the network has not learned from. Null and empty texts have a zero
 mean and get a score like any other.
 
-The fit uses at most ``sample`` labelled texts, chosen by a hash of their id;
-every text is scored as a whole.
+The network is fitted on at most ``sample`` labelled texts, chosen by a hash of
+their id, of which only the means reach the driver. Every text is scored as a whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -50,8 +51,8 @@ def terms(data: np.ndarray, words: w.Words) -> np.ndarray:
     return (w.mix(both) % np.uint64(BUCKETS)).astype(np.int64)
 
 
-def context_vectors(parts: Iterable[tuple[np.ndarray, np.ndarray, int]]) -> np.ndarray:
-    """Word vectors by random indexing over runs of whole texts, as :func:`_runs` gives them."""
+def _context_sums(batches: Iterator[pa.RecordBatch], words: int = 500_000) -> Iterator[pa.RecordBatch]:
+    """For each term of a task's texts, the sum of the index vectors beside it; read in runs of about ``words``."""
     rng = np.random.default_rng(9)
     place = rng.integers(0, SIZE, (BUCKETS, NONZERO))
     sign = rng.choice([-1.0, 1.0], (BUCKETS, NONZERO))
@@ -61,14 +62,38 @@ def context_vectors(parts: Iterable[tuple[np.ndarray, np.ndarray, int]]) -> np.n
         for i in range(NONZERO):
             total[:] += np.bincount(term * SIZE + place[near, i], sign[near, i], len(total))
 
-    for found, text, _ in parts:
-        together = text[1:] == text[:-1]
+    def add_run(run: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        found = np.concatenate([terms for terms, _ in run])
+        together = np.concatenate([np.append(text[1:] == text[:-1], False) for _, text in run if len(text)])[:-1]
         for a in range(2):
             add(found[:, a], found[:, 1 - a])
             for b in range(2):
                 add(found[1:, a][together], found[:-1, b][together])
                 add(found[:-1, a][together], found[1:, b][together])
-    vectors = total.reshape(BUCKETS, SIZE)
+
+    run, size = [], 0
+    for part in w.slices(batches):
+        found, text = _read(part)
+        run.append((found, text))
+        size += len(text)
+        if size >= words:
+            add_run(run)
+            run, size = [], 0
+    if size:
+        add_run(run)
+    sums = total.reshape(BUCKETS, SIZE).astype(np.int64)
+    used = np.flatnonzero(sums.any(axis=1))
+    for rows in np.array_split(used, 8):
+        lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * SIZE, pa.array(sums[rows].ravel()))
+        yield pa.RecordBatch.from_arrays([pa.array(rows), lists], ["term", "sums"])
+
+
+def context_vectors(docs: DataFrame) -> np.ndarray:
+    """Word vectors by random indexing over the ``text`` of all rows."""
+    sums = docs.select("text").mapInArrow(_context_sums, "term long, sums array<long>").groupBy("term").agg(
+        F.array(*(F.sum(F.col("sums")[i]) for i in range(SIZE))).alias("sums")).toArrow()
+    vectors = np.zeros((BUCKETS, SIZE))
+    vectors[sums["term"].to_numpy()] = sums["sums"].combine_chunks().flatten().to_numpy().reshape(-1, SIZE)
     length = np.linalg.norm(vectors, axis=1, keepdims=True)
     return (vectors / np.where(length > 0, length, 1)).astype(np.float32)
 
@@ -126,51 +151,36 @@ class Network:
         return 1 / (1 + np.exp(-self.logits(x) / self.temperature))
 
 
-def _runs(lists: pa.ListArray, size: int = 200_000) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-    """Terms, their texts' numbers and the number of texts, for runs of texts with about ``size`` words."""
-    ends, at = lists.offsets.to_numpy()[1:], 0
-    while at < len(lists):
-        done = ends[at - 1] if at else 0
-        to = max(at + 1, int(np.searchsorted(ends, done + 2 * size, "right")))
-        run = lists.slice(at, to - at)
-        words = run.value_lengths().to_numpy() // 2
-        yield run.flatten().to_numpy().astype(np.int64).reshape(-1, 2), np.repeat(np.arange(to - at), words), to - at
-        at = to
-
-
 def _read(part: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = w.flat(part["text"])
     found = w.find_words(data, offsets)
     return terms(data, found), found.text
 
 
-def fit(labelled: DataFrame, sample: int = 8000) -> tuple[np.ndarray, Network | float]:
-    """Word vectors and network from at most ``sample`` rows with ``doc_id``, ``text`` and ``label``.
+def fit(labelled: DataFrame, vectors: np.ndarray) -> Network | float:
+    """The network for rows with ``doc_id``, ``text`` and ``label``.
 
     Where all labels are equal, that label (0.5 without any) takes the network's place.
     """
 
-    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in w.slices(batches):
-            found, text = _read(part)
-            ends = np.searchsorted(text, np.arange(part.num_rows + 1)).astype(np.int32) * 2
-            lists = pa.ListArray.from_arrays(ends, pa.array(found.ravel().astype(np.int16)))
+            x = pooled(*_read(part), part.num_rows, vectors)
+            lists = pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1], pa.array(x.ravel()))
             yield pa.RecordBatch.from_arrays([part["place"], part["label"].cast(pa.int32()), lists],
-                                             ["place", "label", "terms"])
+                                             ["place", "label", "x"])
 
     rows = labelled.select(F.xxhash64("doc_id", "text").alias("place"), "label", "text").mapInArrow(
-        prepare, "place long, label int, terms array<short>").toArrow()
+        pool, "place long, label int, x array<double>").toArrow()
     rows = rows.sort_by([("place", "ascending"), ("label", "ascending")])  # so that reruns agree
     y = rows["label"].to_numpy().astype(float)
-    lists = rows["terms"].combine_chunks()
-    vectors = context_vectors(_runs(lists))
     if len(set(y)) < 2:
-        return vectors, float(y[0]) if len(y) else 0.5
-    x = np.concatenate([pooled(*run, vectors) for run in _runs(lists)])
+        return float(y[0]) if len(y) else 0.5
+    x = rows["x"].combine_chunks().flatten().to_numpy().reshape(len(y), -1)
     check = np.arange(len(y)) % 5 == 0
     network = Network(x[~check], y[~check])
     network.calibrate(x[check], y[check])
-    return vectors, network
+    return network
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column, threshold: float = 0.3,
@@ -181,7 +191,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column, threshol
     """
     chosen = labels.where("label is not null").where(~F.coalesce(held_out, F.lit(True))).orderBy(
         F.xxhash64("doc_id"), "doc_id").limit(sample)
-    vectors, network = fit(docs.select("doc_id", "text").join(chosen, "doc_id"), sample)
+    vectors = context_vectors(docs)
+    network = fit(docs.select("doc_id", "text").join(chosen, "doc_id"), vectors)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in w.slices(batches):
