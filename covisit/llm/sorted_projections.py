@@ -6,7 +6,11 @@ mostly share a long prefix, so each one is compared, by cosine in double
 precision, with the ``window`` vectors before it. Verified pairs of all passes
 are united to components. Every pass draws new projections: of n vectors with
 one label, a pair at angle a stands within a window with a chance of about
-(1 - a/pi)^log2(n / window), and a pair missed by a pass meets in another.
+(1 - a/pi)^log2(n / window), and a pair missed by a pass meets in another. The
+number of passes follows from this chance and the largest label.
+
+Equal vectors of a label are first reduced to the one with the least ``vec_id``,
+weighted by their number, so that copies neither fill windows nor multiply work.
 
 A pass reports only the links that connect something new, so a group of near
 copies yields about one row per vector. The links of each vector are then
@@ -20,10 +24,11 @@ count as filled up with zeros. ``vec_id`` is unique and not null.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import acos, ceil, log, log2, pi
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covisit.llm.components import connected_components
@@ -43,10 +48,10 @@ def unit_rows(vectors: pa.ListArray, size: int) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def comparable(vectors: DataFrame) -> DataFrame:
+def is_comparable() -> Column:
     good = (F.col("label").isNotNull() & F.exists("embedding", lambda x: x != 0)
             & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
-    return vectors.where(good).select("vec_id", "label", "embedding")
+    return F.coalesce(good, F.lit(False))
 
 
 def _hashes(size: int, passes: int, bits: int):
@@ -103,24 +108,36 @@ def _count_links(size: int, least: float):
         own, rows = group["own"].to_numpy(), unit_rows(group["embedding"].combine_chunks(), size)
         first, second = own == group["low"].to_numpy(), own == group["high"].to_numpy()
         ids = group["vec_id"].to_numpy()
+        copies = group["copies"].to_numpy()
         near = rows[first] @ rows[second].T >= least
         if group["low"][0] == group["high"][0]:
-            return pa.table({"vec_id": ids, "n": near.sum(axis=1) - 1})
+            np.fill_diagonal(near, False)
+            return pa.table({"vec_id": ids, "n": near @ copies})
         return pa.table({"vec_id": np.concatenate([ids[first], ids[second]]),
-                         "n": np.concatenate([near.sum(axis=1), near.sum(axis=0)])})
+                         "n": np.concatenate([near @ copies[second], copies[first] @ near])})
 
     return run
 
 
-def link_vectors(vectors: DataFrame, least: float = 0.93, passes: int = 16, window: int = 128,
+def passes_needed(largest: int, least: float, window: int, missed: float) -> int:
+    """Passes after which a pair at cosine ``least`` in a label of ``largest`` vectors is ``missed`` at most so often."""
+    meets = (1 - acos(least) / pi) ** max(0.0, log2(max(largest, 1) / window))
+    return 8 if meets > 0.9 else max(8, ceil(log(missed) / log(1 - meets)))
+
+
+def link_vectors(vectors: DataFrame, least: float = 0.93, missed: float = 0.004, window: int = 128,
                  bits: int = 60) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` (least linked ``vec_id``) and ``kept`` for every vector."""
-    usable = comparable(vectors)
-    size = usable.agg(F.max(F.size("embedding"))).first()[0] or 1
+    usable = vectors.where(is_comparable()).select("vec_id", "label", "embedding")
     id_type = vectors.schema["vec_id"].dataType.simpleString()
     label_type = vectors.schema["label"].dataType.simpleString()
     kind = vectors.schema["embedding"].dataType.simpleString()
-    hashed = usable.mapInArrow(_hashes(size, passes, bits),
+    distinct = fs.materialize(usable.groupBy("label", "embedding").agg(
+        F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
+    largest, size = distinct.groupBy("label").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.size("embedding")).alias("size")).agg(F.max("n"), F.max("size")).first()
+    size, passes = size or 1, passes_needed(largest or 0, least, window, missed)
+    hashed = distinct.select("vec_id", "label", "embedding").mapInArrow(_hashes(size, passes, bits),
                                f"vec_id {id_type}, label {label_type}, embedding {kind}, hashes array<long>")
     turns = hashed.select("vec_id", "label", "embedding", F.posexplode("hashes").alias("turn", "hash"))
     in_order = turns.repartitionByRange("turn", "label", "hash", "vec_id").sortWithinPartitions(
@@ -129,15 +146,21 @@ def link_vectors(vectors: DataFrame, least: float = 0.93, passes: int = 16, wind
     parts = fs.materialize(connected_components(links), "components")
 
     blocks = parts.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    members = usable.join(parts.withColumnRenamed("id", "vec_id"), "vec_id").join(blocks, "component").withColumn(
+    members = distinct.join(parts.withColumnRenamed("id", "vec_id"), "vec_id").join(blocks, "component").withColumn(
         "own", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
     dealt = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
-        "vec_id", "embedding", "component", "own",
+        "vec_id", "embedding", "copies", "component", "own",
         F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     counts = dealt.groupBy("component", "low", "high").applyInArrow(
         _count_links(size, least), f"vec_id {id_type}, n long").groupBy("vec_id").agg(F.sum("n").alias("n_links"))
-    return vectors.select("vec_id").join(parts.withColumnRenamed("id", "vec_id"), "vec_id", "left").join(
+    linked = distinct.join(parts.withColumnRenamed("id", "vec_id"), "vec_id", "left").join(
         counts, "vec_id", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.coalesce("component", "vec_id").alias("component_id")).withColumn(
+        "vec_id", "label", "embedding", "copies", F.coalesce("component", "vec_id").alias("component_id"),
+        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    linked = fs.materialize(linked, "linked-vectors")
+    copied = linked.where("copies > 1").select("label", "embedding", "component_id", "n_links")
+    single = linked.where("copies = 1").select("vec_id", "n_links", "component_id")
+    of_copies = usable.join(copied, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
+    compared = single.union(of_copies)
+    return compared.union(vectors.where(~is_comparable()).select("vec_id", F.lit(0).cast("long"), "vec_id")).withColumn(
         "kept", F.col("vec_id") == F.col("component_id"))

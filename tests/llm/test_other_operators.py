@@ -128,3 +128,23 @@ def test_links_equal_a_full_comparison(spark):
         assert got[i].n_links == near[i].sum() - 1
         assert got[i].component_id == np.flatnonzero(near[i]).min()
     assert all(got[i].n_links == 0 and got[i].kept for i in (*range(1000, 1005), 2000))
+
+
+def test_links_are_found_between_groups_of_many_copies(spark):
+    """130 copies of each vector, more than a window holds."""
+    rng = np.random.default_rng(2)
+    base = rng.standard_normal((150, 24))
+    rows = np.concatenate([base, base + 0.2 * rng.standard_normal(base.shape)])
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.93
+    table = [(i + 300 * c, r.tolist(), 1) for i, r in enumerate(rows) for c in range(130)]
+    got = sorted_projections.link_vectors(spark.createDataFrame(table, "vec_id long, embedding array<double>, label int"))
+    got = {r.vec_id: r for r in got.collect()}
+    assert len(got) == len(table)
+    assert sum(r.n_links + 1 for r in got.values()) >= 0.99 * 130 * 130 * near.sum()
+    assert all(r.n_links + 1 <= 130 * near[i % 300].sum() for i, r in got.items())
+
+
+def test_passes_grow_with_the_label():
+    passes = [sorted_projections.passes_needed(n, 0.93, 128, 0.004) for n in (0, 128, 10**5, 10**6, 10**7)]
+    assert passes[0] == passes[1] < passes[2] < passes[3] < passes[4] < 60
