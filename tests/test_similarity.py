@@ -91,6 +91,15 @@ def test_cooccurrence(spark):
                   ("P121", "P131"): 1, ("P121", "P201"): 2, ("P131", "P201"): 1}
 
 
+@pytest.mark.parametrize("block_size", [4, 256])
+def test_pairs_are_counted_with_their_less_viewed_product(spark, block_size):
+    baskets = spark.createDataFrame([([1, 2, 3, 5, 8, 13, 99],), ([2, 99],)], "ids array<long>")
+    rows = sim.more_viewed(baskets, block_size, 2).collect()
+    pairs = sorted((r.id, other) for r in rows for other in r.others)
+    assert len(pairs) == 22 and all(a < b for a, b in pairs) and len(set(pairs)) == 21
+    assert len(rows) <= (7 if block_size == 256 else 10)
+
+
 def test_sampled_zero_threshold_is_exact(spark):
     assert_model(model_dict(sim.item_similarity_sampled(small_views(spark), 0.0)), SMALL_MODEL)
 
