@@ -100,6 +100,12 @@ def test_pairs_are_counted_with_their_less_viewed_product(spark, block_size):
     assert len(rows) <= (7 if block_size == 256 else 10)
 
 
+def test_a_catalogue_too_large_to_send_gives_the_same_model(spark, monkeypatch):
+    monkeypatch.setattr(sim, "SENT_CATALOGUE", 0)
+    monkeypatch.setattr(sim, "PAIRS_PER_TASK", 2)
+    assert_model(model_dict(sim.item_similarity(small_views(spark))), SMALL_MODEL)
+
+
 def test_sampled_zero_threshold_is_exact(spark):
     assert_model(model_dict(sim.item_similarity_sampled(small_views(spark), 0.0)), SMALL_MODEL)
 
