@@ -4,7 +4,7 @@ import threading
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import SMALL_HISTORY, interactions, spark_rows
+from helpers import SMALL_HISTORY, SMALL_MODEL, interactions, spark_rows
 from covisit.operators.interactions import distinct_interactions
 from covisit.operators.similarity import grouped_pairs, item_similarity, product_pairs
 from covisit.plans import lifecycle
@@ -348,3 +348,13 @@ def test_a_batch_outlives_the_removal_of_its_generation(spark, monkeypatch):
     store.put(interactions(spark, [("C2", "P2")]), "stream-1")
     assert calls == [f"{store.root}/gen=0"]
     assert bag(spark_rows(store.read())) == [("C1", "P1"), ("C2", "P2")]
+
+
+def test_training_leaves_only_the_stored_model(spark, tmp_path):
+    store, models = InteractionStore(spark, str(tmp_path / "views")), ModelStore(spark, str(tmp_path / "models"))
+    store.put(interactions(spark, SMALL_HISTORY), "history")
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = set(fs.list_dirs(spark, fs.shared_dir(spark))), spark.conf.get(setting)
+    lifecycle.train(store, models)
+    assert (set(fs.list_dirs(spark, fs.shared_dir(spark))), spark.conf.get(setting)) == before
+    assert models.read_model().count() == len(SMALL_MODEL)
