@@ -1,15 +1,13 @@
 """Collocations: phrases whose words stand together far more often than by chance.
 
-Frequent phrases are found by partitioning (the SON algorithm). The texts of each
-language are dealt out to shards. Each shard is mined completely for phrases that
-reach the support times the shard's share of the language's text. A phrase that misses
-this in every shard misses the support in total, so the union of what the shards find
-holds every frequent phrase. A second pass counts all of the union in all shards.
+Frequent phrases are found from short to long. The texts of each language are dealt out to shards,
+and each shard counts its words and word pairs; their sums over all shards are exact. Longer phrases
+are counted only where all shorter ones that they hold are frequent in the whole language, so each
+pass over the texts gets those of the last one. A shard is told only of phrases that stand in it, so this
+list grows with the shard, not with the corpus, and the passes grow in proportion to the text.
 
 A shard is one group of about ``SHARD_BYTES`` of text, and there are at least ``SHARDS`` a
-language. The support counts occurrences, so raise it along with the corpus: once it is
-spread over more shards than it has occurrences, one occurrence in a shard suffices, and the
-result is still exact, but the first pass then prunes nothing.
+language. Each frequent phrase is spelled out by one shard that holds it.
 
 Words and phrases are compared by 64-bit fingerprints while they are counted. Two of n
 distinct phrases share one with a chance of about n² / 2^65.
@@ -28,7 +26,9 @@ from covisit.llm.words import ALL_BYTES, flat, mix, segment_keys, slices
 from covisit.sources import fs
 
 LONGEST = 5
-SHARDS, SHARD_BYTES = 16, 1 << 24
+#: Sizes of the phrases that each pass over the texts counts.
+PASSES = ((1, 2), (3,), (4, 5))
+SHARDS, SHARD_BYTES = 16, 1 << 22
 _BREAKS = [*b".,;:!?", *range(0x0A, 0x0E)]
 _APART = [0x20, 0x09, *_BREAKS]
 _UPPER = np.arange(ord("A"), ord("Z") + 1)
@@ -84,62 +84,64 @@ class PieceWords:
         return at[fits], mix(key[fits] + self.key[at[fits] + size - 1])
 
 
-def frequent_in(words: PieceWords, least: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each size, the fingerprints and first places of phrases found at least ``least`` times.
+def _among(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Which ``keys`` are in ``wanted``, which is sorted."""
+    if not len(wanted):
+        return np.zeros(len(keys), bool)
+    return wanted[np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1)] == keys
 
-    A phrase is looked at only if both phrases that are one word shorter reach ``least``.
+
+def counts_in(words: PieceWords, sizes: tuple[int, ...], known: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each of ``sizes``, the fingerprints of phrases and how often they stand in ``words``.
+
+    ``known`` are the frequent phrases that are one word shorter than the first size. A phrase counts
+    only if all of its parts of that size are among them.
     """
     at, key = np.arange(len(words.key)), mix(words.key)
-    for size in range(1, LONGEST + 1):
+    for size in range(1, sizes[-1] + 1):
         if size > 1:
+            before = at
             at, key = words.longer(at, key, size)
-            tail = np.searchsorted(before, at + 1)
-            good = before[np.minimum(tail, len(before) - 1)] == at + 1 if len(before) else np.zeros(len(at), bool)
+            good = _among(at + 1, before)
             at, key = at[good], key[good]
-        found, first, which, counts = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
-        often = counts >= least
-        yield size, found[often], at[first[often]]
-        good = often[which]
-        at, key = at[good], key[good]
-        before = at
-
-
-def _mine(group: pa.Table) -> pa.Table:
-    words = PieceWords(group["text"], spelled=True)
-    least = group["support"][0].as_py() * sum(group["bytes"].to_pylist()) / group["lang_bytes"][0].as_py()
-    least *= 1 - 1e-12  # so that rounding cannot lose a phrase
-    keys, phrases, sizes = [np.empty(0, np.uint64)], [], []
-    for size, found, first in frequent_in(words, least):
-        keys.append(found)
-        phrases += [words.phrase(at, size) for at in first.tolist()]
-        sizes += [size] * len(found)
-    return pa.table({"lang": pa.array([group["lang"][0].as_py()] * len(phrases), pa.string()),
-                     "key": np.concatenate(keys).view(np.int64), "phrase": pa.array(phrases, pa.string()),
-                     "size": pa.array(sizes, pa.int32())})
+        if size == sizes[0] - 1:
+            good = _among(key, known)
+            at, key = at[good], key[good]
+        if size in sizes:
+            yield size, *np.unique(key, return_counts=True)
 
 
-def _count(group: pa.Table, candidates: pa.Table) -> pa.Table:
-    """How often each candidate stands in the texts of a shard, and under a null key the number of words."""
-    lang = (group if len(group) else candidates)["lang"][0].as_py()
+def _counted(group: pa.Table, sizes: tuple[int, ...], known: np.ndarray) -> pa.Table:
+    """The counts of a shard's phrases, and with single words the number of all under a null key."""
     words = PieceWords(group["text"])
-    sizes, listed = candidates["size"].to_numpy(), candidates["key"].to_numpy().view(np.uint64)
+    found = [pa.table({"size": np.full(len(keys), size, np.int32), "key": keys.view(np.int64), "n": n.astype(np.int64)})
+             for size, keys, n in counts_in(words, sizes, known)]
+    if sizes[0] == 1:
+        found.append(pa.table({"size": pa.array([0], pa.int32()), "key": pa.array([None], pa.int64()),
+                               "n": pa.array([len(words.key)], pa.int64())}))
+    return _of_shard(group, pa.concat_tables(found))
+
+
+def _of_shard(group: pa.Table, rows: pa.Table) -> pa.Table:
+    for i, name in enumerate(("lang", "shard")):
+        rows = rows.add_column(i, name, pa.repeat(group[name][0], len(rows)))
+    return rows
+
+
+def _spelled(group: pa.Table, asked: pa.Table) -> pa.Table:
+    """The words of the phrases that a shard is asked for."""
+    words, keys, phrases = PieceWords(group["text"], spelled=True), [np.empty(0, np.uint64)], []
+    sizes, listed = asked["size"].to_numpy(), asked["key"].to_numpy().view(np.uint64)
     at, key = np.arange(len(words.key)), mix(words.key)
-    keys, counts = [], []
     for size in range(1, LONGEST + 1):
         if size > 1:
             at, key = words.longer(at, key, size)
-        wanted = np.sort(listed[sizes == size])
-        if not len(wanted):
-            break  # what begins a candidate is a candidate too
-        place = np.minimum(np.searchsorted(wanted, key), len(wanted) - 1)
-        hit = wanted[place] == key
-        n = np.bincount(place[hit], minlength=len(wanted))
-        keys.append(wanted[n > 0].view(np.int64))
-        counts.append(n[n > 0])
-        at, key = at[hit], key[hit]
-    keys = pa.array([None, *np.concatenate(keys).tolist()] if keys else [None], pa.int64())
-    counts = np.concatenate([[len(words.key)], *counts]).astype(np.int64)
-    return pa.table({"lang": pa.array([lang] * len(keys), pa.string()), "key": keys, "n": counts})
+        hit = _among(key, np.sort(listed[sizes == size]))
+        found, first = np.unique(key[hit], return_index=True)
+        keys.append(found)
+        phrases += [words.phrase(i, size) for i in at[hit][first].tolist()]
+    rows = pa.table({"key": np.concatenate(keys).view(np.int64), "phrase": pa.array(phrases, pa.string())})
+    return _of_shard(group, rows).drop_columns("shard")
 
 
 def phrase_counts(docs: DataFrame, support: int) -> tuple[DataFrame, DataFrame]:
@@ -152,21 +154,35 @@ def phrase_counts(docs: DataFrame, support: int) -> tuple[DataFrame, DataFrame]:
                         F.octet_length("text").cast("long").alias("bytes")).where("bytes > 0")
     langs = fs.materialize(texts.groupBy("lang").agg(F.sum("bytes").alias("lang_bytes")), "languages")
     shards = F.greatest(F.lit(SHARDS), F.ceil(F.col("lang_bytes") / SHARD_BYTES))
-    langs = langs.withColumn("shards", shards)
-    dealt = texts.join(langs, "lang").withColumn("shard", F.pmod("draw", "shards")).withColumn(
-        "support", F.lit(support)).drop("draw", "shards")
-    found = dealt.groupBy("lang", "shard").applyInArrow(_mine, "lang string, key long, phrase string, size int")
-    union = fs.materialize(found.groupBy("lang", "key").agg(
-        F.first("phrase").alias("phrase"), F.first("size").alias("size")), "phrases")
-    asked = union.join(langs, "lang").select(
-        "lang", "key", "size", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)).alias("shard"))
-    counted = fs.materialize(
-        dealt.select("lang", "shard", "text").groupBy("lang", "shard").cogroup(asked.groupBy("lang", "shard"))
-        .applyInArrow(_count, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n")),
-        "phrase-counts")
-    often = union.join(counted.where(F.col("n") >= support), ["lang", "key"]).select(
-        "lang", "phrase", "size", F.col("n").alias("f"))
-    return fs.materialize(often, "frequent-phrases"), counted.where("key is null").select("lang", "n")
+    dealt = texts.join(langs, "lang").select("lang", F.pmod("draw", shards).alias("shard"), "text").groupBy("lang", "shard")
+
+    often, totals, known = None, None, None
+    for sizes in PASSES:
+        schema = "lang string, shard long, size int, key long, n long"
+        if known is None:
+            found = dealt.applyInArrow(lambda group: _counted(group, PASSES[0], np.empty(0, np.uint64)), schema)
+        else:
+            found = dealt.cogroup(known.groupBy("lang", "shard")).applyInArrow(_next_pass(sizes), schema)
+        found = fs.materialize(found, "phrase-counts")
+        if totals is None:
+            totals = found.where("key is null").groupBy("lang").agg(F.sum("n").alias("n"))
+        # A shard has each phrase once, so adding up before the shuffle would only take memory.
+        frequent = fs.materialize(
+            found.where("key is not null").repartition("lang", "key").groupBy("lang", "size", "key")
+            .agg(F.sum("n").alias("f"), F.min("shard").alias("shard")).where(F.col("f") >= support), "frequent")
+        known = found.where(F.col("size") == sizes[-1]).join(frequent, ["lang", "size", "key"], "left_semi").select(
+            "lang", "shard", "key")
+        often = frequent if often is None else often.unionByName(frequent)
+    spelled = dealt.cogroup(often.select("lang", "shard", "size", "key").groupBy("lang", "shard")).applyInArrow(
+        _spelled, "lang string, key long, phrase string")
+    return fs.materialize(often.join(spelled, ["lang", "key"]).select("lang", "phrase", "size", "f"),
+                          "frequent-phrases"), totals
+
+
+def _next_pass(sizes: tuple[int, ...]):
+    def count(group: pa.Table, known: pa.Table) -> pa.Table:
+        return _counted(group, sizes, np.sort(known["key"].to_numpy().view(np.uint64)))
+    return count
 
 
 def collocations(docs: DataFrame, support: int = 100, top: int = 2000) -> DataFrame:

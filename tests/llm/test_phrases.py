@@ -70,3 +70,15 @@ def test_shards_by_size_find_the_same(spark, monkeypatch):
 def test_no_texts_give_no_phrases(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
     assert collocations(spark.createDataFrame([(1, None, None, "", 1, 1)], SCHEMA)).count() == 0
+
+
+def test_more_shards_than_the_support_list_no_rare_phrases(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "SHARD_BYTES", 300)
+    write, written = phrases.fs.materialize, {}
+    monkeypatch.setattr(phrases.fs, "materialize", lambda df, name: written.setdefault((name, len(written)), write(df, name)))
+    # Made-up texts: a frequent phrase of five words, and words that occur once.
+    rows = [(i, f"we like long walks today. rare{i} odd{i} strange{i} seldom{i}", "en", "p", 1, 2) for i in range(200)]
+    got = collocations(spark.createDataFrame(rows, SCHEMA), 20, 50)
+    assert sorted(tuple(r) for r in got.collect()) == brute_force(rows, 20, 50)
+    listed = [df for (name, _), df in written.items() if name != "languages" and "phrase" not in name]
+    assert listed and sum(df.count() for df in listed) == 15
