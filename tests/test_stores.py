@@ -350,11 +350,13 @@ def test_a_batch_outlives_the_removal_of_its_generation(spark, monkeypatch):
     assert bag(spark_rows(store.read())) == [("C1", "P1"), ("C2", "P2")]
 
 
-def test_training_leaves_only_the_stored_model(spark, tmp_path):
+def test_training_leaves_only_the_stored_model(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(fs, "shared_dir", lambda spark: str(tmp_path / "scratch"))
     store, models = InteractionStore(spark, str(tmp_path / "views")), ModelStore(spark, str(tmp_path / "models"))
     store.put(interactions(spark, SMALL_HISTORY), "history")
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = set(fs.list_dirs(spark, fs.shared_dir(spark))), spark.conf.get(setting)
+    before = spark.conf.get(setting)
     lifecycle.train(store, models)
-    assert (set(fs.list_dirs(spark, fs.shared_dir(spark))), spark.conf.get(setting)) == before
+    assert (tmp_path / "scratch").exists() and fs.list_dirs(spark, fs.shared_dir(spark)) == []
+    assert spark.conf.get(setting) == before
     assert models.read_model().count() == len(SMALL_MODEL)
