@@ -138,3 +138,14 @@ def test_given_fallback_table_is_used(spark):
     wanted = spark.createDataFrame([("P999",)], "product STRING")
     got = sorted((r["rank"], r["item"]) for r in rec.recommend(m, wanted, 3, fallback=fb).collect())
     assert got == [(1, "Z1"), (2, "Z2")]
+
+
+def test_outranked_neighbors_are_dropped_before_they_are_shuffled(spark):
+    rows = [("A", f"I{i:03}", 1 - i / 200) for i in range(200)] + [("B", "x", 0.5), ("B", "y", 0.5), ("B", "z", -0.5)]
+    rows += [("C", "x", None), ("C", "y", -1.0), ("C", "z", -2.0)]
+    neighbors = spark.createDataFrame(rows, "product STRING, item STRING, value DOUBLE").coalesce(1)
+    left = sorted((r.product, r.item) for r in rec.best_neighbors(neighbors, 2).collect())
+    assert left == [("A", "I000"), ("A", "I001"), ("B", "x"), ("B", "y"), ("C", "y"), ("C", "z")]
+    ranked = rec.rank_neighbors(neighbors, 1).collect()
+    assert sorted((r.product, r.rank, r.item) for r in ranked) == [("A", 1, "I000"), ("B", 1, "x"), ("C", 1, "y")]
+    assert rec.rank_neighbors(neighbors, 0).count() == 0

@@ -1,6 +1,7 @@
 import math
 import random
 
+import pyarrow as pa
 import pytest
 
 from helpers import SMALL_HISTORY, SMALL_MODEL, interactions, norm
@@ -100,6 +101,19 @@ def test_pairs_are_counted_with_their_less_viewed_product(spark, block_size):
     assert len(rows) <= (7 if block_size == 256 else 10)
 
 
+def test_pairs_are_added_up_while_lists_still_come(monkeypatch):
+    monkeypatch.setattr(sim, "PAIRS_AT_ONCE", 3)
+    monkeypatch.setattr(sim, "ROWS_AT_ONCE", 2)
+    lists = [(1, [2, 3]), (1, [3]), (2, [3, 2**31 - 1]), (1, [2, 3]), (2, [3])]
+    schema = pa.schema([("id", pa.int32()), ("others", pa.list_(pa.int32()))])
+    batches = [pa.RecordBatch.from_pylist([{"id": i, "others": o}], schema) for i, o in lists]
+    out = list(sim._count_pairs(iter(batches)))
+    assert [tuple(r.values()) for b in out for r in b.to_pylist()] == [
+        (1, 2, 2), (1, 3, 3), (2, 3, 2), (2, 2**31 - 1, 1)]
+    assert max(b.num_rows for b in out) == 2
+    assert not [r for b in sim._count_pairs(iter([])) for r in b.to_pylist()]
+
+
 def test_a_catalogue_too_large_to_send_gives_the_same_model(spark, monkeypatch):
     monkeypatch.setattr(sim, "SENT_CATALOGUE", 0)
     monkeypatch.setattr(sim, "PAIRS_PER_TASK", 2)
