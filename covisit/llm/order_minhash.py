@@ -19,7 +19,8 @@ is drawn at random, the leader, unless links connect the two already. So the wor
 number of samples, never with the square of a bucket. A text with near copies in a bucket full of other
 texts may miss them at first. So the texts of buckets that are not yet one group draw 85 new samples of 10,
 which miss a pair at s = 0.8 as rarely and part texts that only share a passage, and each of their
-buckets gets four leaders: a text with many near copies meets up to 340 of them.
+buckets gets four leaders: a text with many near copies meets up to 340 of them. Where even then a bucket is
+not one group, all of its texts that are still in different groups are compared, so no candidate is left out.
 
 Texts of under five words have only exact copies. Texts without words, null
 ones included, equal nothing but a row with the same ``doc_id``.
@@ -39,6 +40,7 @@ from pyspark.sql.window import Window
 from covisit.llm import words as w
 from covisit.llm.components import connected_components
 from covisit.llm.rows import packed, unpacked
+from covisit.operators.similarity import product_pairs
 from covisit.sources import fs
 
 SHINGLE = 5
@@ -188,7 +190,7 @@ def near_links(docs: DataFrame, least: float = 0.8, samplings: tuple = SAMPLINGS
             texts = fs.materialize(texts.groupBy("text_key").agg(F.any_value("text").alias("text")), "texts")
         found = fs.materialize(verified(_leader_pairs(_parted(met, links), leaders, least), texts, least), "links")
         links = found if links is None else links.union(found)
-    return links
+    return links.union(fs.materialize(verified(_parted_pairs(_parted(met, links), least), texts, least), "links"))
 
 
 def _parted(met: DataFrame, links: DataFrame | None) -> DataFrame:
@@ -215,6 +217,17 @@ def _leader_pairs(met: DataFrame, leaders: int, least: float) -> DataFrame:
                         F.greatest("text_key", "other").alias("text_key")).distinct()
 
 
+def _parted_pairs(met: DataFrame, least: float) -> DataFrame:
+    """All texts that share a bucket, can be near copies and are in different groups, as in :func:`_leader_pairs`.
+
+    A large bucket is split into blocks, and each two of them meet in a task of their own.
+    """
+    texts = met.select("bucket", F.struct("text_key", "n", "part").alias("text"))
+    pairs = product_pairs(texts, "bucket", "text").where(F.col("p1.part") != F.col("p2.part")).where(
+        F.least("p1.n", "p2.n") >= least * F.greatest("p1.n", "p2.n"))
+    return pairs.select(F.col("p1.text_key").alias("leader"), F.col("p2.text_key").alias("text_key")).distinct()
+
+
 def _shared(rows: DataFrame) -> DataFrame:
     """The rows whose ``bucket`` has more than one."""
     several = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket")

@@ -110,6 +110,17 @@ def test_near_copies_are_found_among_texts_that_share_a_passage(spark):
     assert all(r.class_id == r.doc_id // 2 * 2 for r in got)
 
 
+def test_near_copies_are_found_where_no_leader_is_one_of_them(spark):
+    """One leader for each of a few crowded buckets, so most pairs hold none."""
+    rng = random.Random(14)
+    passage, texts = sentence(rng, 264, 9999), []
+    for _ in range(40):
+        start = sentence(rng, 4, 9999)
+        texts += [f"{passage} {start} {sentence(rng, 30, 9999)}" for _ in range(2)]
+    got = order_minhash.near_duplicate_classes(documents(spark, texts), samplings=((10, 2, 1), (10, 2, 1))).collect()
+    assert all(r.class_id == r.doc_id // 2 * 2 for r in got)
+
+
 def test_crowded_buckets_find_what_comparing_all_pairs_finds(spark):
     """A crowd of copies with more and more changes, whose members are partly near and partly too far."""
     rng = random.Random(12)
